@@ -111,32 +111,44 @@ def matched_homicide_arrests(arrestees: DataFrame) -> DataFrame:
             .withColumn("_arrest_match", F.lit(True)))
 
 
-def pair_labels(offenses: DataFrame, victim_offenses: DataFrame, victims: DataFrame,
-                offenders: DataFrame, arrestees: DataFrame, incidents: DataFrame,
-                code_lookups: DataFrame) -> DataFrame:
-    """Distinct (incident_id, victim_id, offender_id, unresolved) at the model grain.
+def offender_labels(incident_ids: DataFrame, offenders: DataFrame, arrestees: DataFrame,
+                    incidents: DataFrame, code_lookups: DataFrame) -> DataFrame:
+    """(incident_id, offender_id, unresolved) for each offender of the given incidents.
 
-    Every cohort victim is paired with every offender row of the homicide's incident
-    (offender_id null when the incident has none). The exceptional clearance comes from the
-    incident's current row; incidents absent from ``incidents`` count as not cleared.
+    An incident without offender rows yields one row with a null offender_id. The label of an
+    offender depends only on its incident and sequence number, never on the victim, so the
+    pair grain is a join of this table with the incident's victims.
     """
-    cv = cohort_victims(offenses, victim_offenses, victims, code_lookups)
-    offs = offenders.select("incident_id", "offender_id", "offender_seq_num").distinct()
-    arrests = matched_homicide_arrests(arrestees)
-    ids = cv.select("incident_id").distinct()
-    current = current_incidents(incidents.join(ids, "incident_id", "left_semi"))
-    cleared = cleared_exceptionally(current.select("incident_id", "data_year", "cleared_except_id"),
-                                    code_lookups)
-    pairs = cv.join(offs, "incident_id", "left")
-    arrests = arrests.withColumnRenamed("incident_id", "_a_incident")
-    matched = (pairs
+    offs = (offenders.join(incident_ids, "incident_id", "left_semi")
+            .select("incident_id", "offender_id", "offender_seq_num").distinct())
+    slots = incident_ids.join(offs, "incident_id", "left")
+    arrests = matched_homicide_arrests(arrestees).withColumnRenamed("incident_id", "_a_incident")
+    matched = (slots
                .join(arrests, (F.col("incident_id") == F.col("_a_incident"))
                      & (F.col("offender_seq_num").cast("int") == F.col("_seq")), "left")
                .drop("_a_incident", "_seq"))
+    current = current_incidents(incidents.join(incident_ids, "incident_id", "left_semi"))
+    cleared = cleared_exceptionally(current.select("incident_id", "data_year", "cleared_except_id"),
+                                    code_lookups)
     labelled = (matched.join(cleared, "incident_id", "left")
                 .withColumn("unresolved",
                             F.when(F.coalesce(F.col("_arrest_match"), F.lit(False)), 0)
                             .when(F.coalesce(F.col("cleared_ac"), F.lit(False)), 0)
                             .otherwise(1)))
-    return (labelled.groupBy("incident_id", "victim_id", "offender_id")
+    return (labelled.groupBy("incident_id", "offender_id")
             .agg(F.min("unresolved").alias("unresolved")))
+
+
+def pair_labels(offenses: DataFrame, victim_offenses: DataFrame, victims: DataFrame,
+                offenders: DataFrame, arrestees: DataFrame, incidents: DataFrame,
+                code_lookups: DataFrame) -> DataFrame:
+    """Distinct (incident_id, victim_id, offender_id, unresolved) at the model grain.
+
+    Every cohort victim is paired with every offender row of the homicide's incident
+    (offender_id null when the incident has none). The exceptional clearance comes from the
+    incident's current row; incidents absent from ``incidents`` count as not cleared.
+    """
+    cv = cohort_victims(offenses, victim_offenses, victims, code_lookups)
+    ids = cv.select("incident_id").distinct()
+    labels = offender_labels(ids, offenders, arrestees, incidents, code_lookups)
+    return cv.join(labels, "incident_id").select("incident_id", "victim_id", "offender_id", "unresolved")

@@ -1,0 +1,33 @@
+"""Join helpers for fact-to-dimension joins whose keys are few and hot.
+
+Requests or facts often share very few join keys (six states, four years), so a shuffle
+join would put every row of a hot key into one task. The dimension side is broadcast when a
+row count proves it small; beyond that bound the fact side is spread over ``salt`` buckets
+and the dimension is replicated once per bucket, so each hot key is split ``salt`` ways.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (counts at most max_rows + 1 rows)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def dimension_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner",
+                   salt: int = 64, spread_by: Column | None = None,
+                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Equi-join ``fact`` to ``dim`` on ``on``: broadcast when ``dim`` is proven small, else a
+    salted shuffle join (``spread_by`` picks each fact row's bucket; default a hash of all columns)."""
+    if is_small(dim, max_rows):
+        return fact.join(F.broadcast(dim), on, how)
+    bucket = F.pmod(F.xxhash64(spread_by if spread_by is not None else F.struct(*fact.columns)), F.lit(salt))
+    salted_fact = fact.withColumn("_salt", bucket.cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    return salted_fact.join(salted_dim, on + ["_salt"], how).drop("_salt")

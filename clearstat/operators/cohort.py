@@ -51,18 +51,19 @@ def cohort_victims(offenses: DataFrame, victim_offenses: DataFrame, victims: Dat
             .select("incident_id", "victim_id").distinct())
 
 
-def current_incidents(incidents: DataFrame) -> DataFrame:
-    """One row per incident_id: greatest data_year, then latest submission_date, then
-    smallest cleared_except_id (remaining ties broken on the other columns, deterministically).
+def current_incidents(incidents: DataFrame, by_submission: bool = True) -> DataFrame:
+    """One row per incident_id: greatest data_year, then (if ``by_submission``) latest
+    submission_date, then smallest cleared_except_id; remaining ties are broken on the other
+    columns, deterministically.
 
     Computed as ``max(struct(...))`` per incident: a partial aggregation that is skew-safe.
     """
     cols = [c for c in incidents.columns if c != "incident_id"]
-    struct_fields = [
-        F.col("data_year").alias("_k1"),
-        F.col("submission_date").alias("_k2"),
-        (-F.col("cleared_except_id").cast("int")).alias("_k3"),
-    ] + [F.col(c).alias(c) for c in cols]
+    keys = [F.col("data_year").alias("_k1")]
+    if by_submission:
+        keys.append(F.col("submission_date").alias("_k2"))
+    keys.append((-F.col("cleared_except_id").cast("int")).alias("_k3"))
+    struct_fields = keys + [F.col(c).alias(c) for c in cols]
     best = incidents.groupBy("incident_id").agg(F.max(F.struct(*struct_fields)).alias("_best"))
     return best.select("incident_id", *[F.col("_best")[c].alias(c) for c in cols])
 
@@ -81,14 +82,18 @@ def homicide_arrest_incidents(arrestees: DataFrame) -> DataFrame:
 
 
 def incident_outcomes(offenses: DataFrame, arrestees: DataFrame, incidents: DataFrame,
-                      code_lookups: DataFrame) -> DataFrame:
-    """One row per homicide incident present in incidents: its current row's columns plus
-    ``unresolved`` (0 when a homicide arrest exists or the clearance is A/C, else 1).
+                      code_lookups: DataFrame, by_submission: bool = True,
+                      keep_absent: bool = False) -> DataFrame:
+    """One row per homicide incident: its current row's columns plus ``unresolved``
+    (0 when a homicide arrest exists or the current clearance is A/C, else 1).
 
-    Offenses whose incident is absent are dropped (inner join on the incident row).
+    Incidents absent from ``incidents`` are dropped unless ``keep_absent``, in which case they
+    keep null incident columns and only an arrest can resolve them.
     """
     ids = homicide_incident_ids(offenses)
-    current = current_incidents(incidents.join(ids, "incident_id", "left_semi"))
+    current = current_incidents(incidents.join(ids, "incident_id", "left_semi"), by_submission)
+    if keep_absent:
+        current = ids.join(current, "incident_id", "left")
     cleared = cleared_exceptionally(current.select("incident_id", "data_year", "cleared_except_id"),
                                     code_lookups)
     arrested = homicide_arrest_incidents(arrestees).withColumn("_arrested", F.lit(True))

@@ -25,7 +25,7 @@ def stand_in_score() -> F.Column:
 def scored_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """(incident_id, data_year, score, unresolved) of each homicide incident's current row."""
     t = Tables(spark, folder)
-    out = cohort.incident_outcomes(t.offenses, t.arrestees, t.incidents, t.code_lookups)
+    out = cohort.incident_outcomes(t.offenses, t.arrestees, t.incidents, t.code_lookups, by_submission=False)
     return out.select("incident_id", "data_year", F.round(stand_in_score(), 10).alias("score"), "unresolved")
 
 
@@ -40,7 +40,7 @@ WITH {YEARLY_LOOKUP},
 hom AS (SELECT DISTINCT incident_id FROM offenses WHERE {norm('offense_code')} = '09A'),
 cur AS (
   SELECT * FROM (SELECT i.*, row_number() OVER (PARTITION BY incident_id
-     ORDER BY data_year DESC, submission_date DESC NULLS LAST, cleared_except_id) AS rn
+     ORDER BY data_year DESC, cleared_except_id) AS rn
      FROM incidents i WHERE incident_id IN (SELECT incident_id FROM hom)) WHERE rn = 1
 ), arr AS (SELECT DISTINCT incident_id FROM arrestees WHERE {norm('offense_code')} = '09A'),
 s AS (

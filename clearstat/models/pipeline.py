@@ -66,8 +66,8 @@ def forest(suffix: str = "", label: str = LABEL, **params) -> RandomForestClassi
 
 def boosted(suffix: str = "", label: str = LABEL, **params) -> GBTClassifier:
     p = {**BOOSTED_DEFAULTS, **params}
-    return GBTClassifier(featuresCol=FEATURES_COL, labelCol=label, probabilityCol=f"prob{suffix}",
-                         rawPredictionCol=f"raw{suffix}", predictionCol=f"pred{suffix}", **p)
+    gbt = GBTClassifier(featuresCol=FEATURES_COL, labelCol=label, predictionCol=f"pred{suffix}", **p)
+    return gbt.setProbabilityCol(f"prob{suffix}").setRawPredictionCol(f"raw{suffix}")
 
 
 def estimator(kind: str, suffix: str = "", **params):

@@ -17,12 +17,14 @@ def scenario_agency_options(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _AG_YEAR_SQL = """
-req AS (
-  SELECT r.*, greatest((SELECT min(data_year) FROM agency_years),
-                       least(year(TRY_STRPTIME(CASE WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
-                                                    THEN date_text END, '%Y-%m-%d')),
-                             (SELECT max(data_year) FROM agency_years)))::INTEGER AS ag_year
+d AS (
+  SELECT r.*, year(TRY_STRPTIME(CASE WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                                     THEN date_text END, '%Y-%m-%d')) AS y
   FROM scenario_requests r
+), req AS (
+  SELECT d.*, CASE WHEN y IS NOT NULL THEN greatest((SELECT min(data_year) FROM agency_years),
+                                                   least(y, (SELECT max(data_year) FROM agency_years))) END::INTEGER AS ag_year
+  FROM d
 )"""
 
 SCENARIO_AGENCY_OPTIONS_SQL = f"""

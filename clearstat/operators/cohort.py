@@ -52,9 +52,10 @@ def cohort_victims(offenses: DataFrame, victim_offenses: DataFrame, victims: Dat
 
 
 def current_incidents(incidents: DataFrame, by_submission: bool = True) -> DataFrame:
-    """One row per incident_id: greatest data_year, then (if ``by_submission``) latest
-    submission_date, then smallest cleared_except_id; remaining ties are broken on the other
-    columns, deterministically.
+    """One row per incident_id: greatest data_year, then latest submission_date, then smallest
+    cleared_except_id (``by_submission``), or greatest data_year, then smallest
+    cleared_except_id, then latest submission_date; remaining ties go to the greatest values of
+    the other columns in table order, so the choice is deterministic.
 
     Computed as ``max(struct(...))`` per incident: a partial aggregation that is skew-safe.
     """
@@ -63,6 +64,8 @@ def current_incidents(incidents: DataFrame, by_submission: bool = True) -> DataF
     if by_submission:
         keys.append(F.col("submission_date").alias("_k2"))
     keys.append((-F.col("cleared_except_id").cast("int")).alias("_k3"))
+    if not by_submission:
+        keys.append(F.col("submission_date").alias("_k2"))
     struct_fields = keys + [F.col(c).alias(c) for c in cols]
     best = incidents.groupBy("incident_id").agg(F.max(F.struct(*struct_fields)).alias("_best"))
     return best.select("incident_id", *[F.col("_best")[c].alias(c) for c in cols])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import calibration, cohort, metrics
 from ..sources.parquet import Tables
-from .oracle_common import YEARLY_LOOKUP, norm
+from .oracle_common import CURRENT_BY_CLEARANCE, YEARLY_LOOKUP, norm
 
 LARGE_CITY_AGENCY = 10001
 NIGHT_HOURS = (21, 22, 23, 0, 1, 2, 3, 4)
@@ -40,7 +40,7 @@ WITH {YEARLY_LOOKUP},
 hom AS (SELECT DISTINCT incident_id FROM offenses WHERE {norm('offense_code')} = '09A'),
 cur AS (
   SELECT * FROM (SELECT i.*, row_number() OVER (PARTITION BY incident_id
-     ORDER BY data_year DESC, cleared_except_id) AS rn
+     ORDER BY {CURRENT_BY_CLEARANCE}) AS rn
      FROM incidents i WHERE incident_id IN (SELECT incident_id FROM hom)) WHERE rn = 1
 ), arr AS (SELECT DISTINCT incident_id FROM arrestees WHERE {norm('offense_code')} = '09A'),
 s AS (

@@ -46,3 +46,11 @@ pv AS (
   FROM hom h JOIN victim_offenses vo ON vo.offense_id = h.offense_id
   WHERE vo.victim_id IN (SELECT victim_id FROM pv)
 )"""
+
+_REST = ("agency_id", "data_year", "nibrs_month_id", "cargo_theft_flag", "submission_date", "incident_date",
+         "report_date_flag", "incident_hour", "cleared_except_id", "cleared_except_date", "orig_format")
+_TIE = ", ".join(f"{c} DESC NULLS LAST" for c in _REST)
+
+# Current incident row orders: with the submission date before the clearance, or after it.
+CURRENT_BY_SUBMISSION = f"data_year DESC, submission_date DESC NULLS LAST, cleared_except_id ASC, {_TIE}"
+CURRENT_BY_CLEARANCE = f"data_year DESC, cleared_except_id ASC, submission_date DESC NULLS LAST, {_TIE}"

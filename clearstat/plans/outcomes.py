@@ -9,7 +9,7 @@ from ..functions.lookups import decode, decode_canonical
 from ..functions.text import whole_number
 from ..operators import cohort
 from ..sources.parquet import Tables
-from .oracle_common import CANONICAL_LOOKUP, PERSON_VICTIMS, YEARLY_LOOKUP, norm
+from .oracle_common import CANONICAL_LOOKUP, CURRENT_BY_SUBMISSION, PERSON_VICTIMS, YEARLY_LOOKUP, norm
 
 
 def unresolved_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +24,7 @@ def unresolved_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count("*").alias("incidents"), F.sum("unresolved").cast("bigint").alias("unresolved")))
 
 
-UNRESOLVED_BY_STATE_YEAR_SQL = """
+UNRESOLVED_BY_STATE_YEAR_SQL = f"""
 WITH lk AS (
   SELECT l.lookup_name, l.batch_year, l.code_id, l.code
   FROM code_lookups l
@@ -40,8 +40,7 @@ WITH lk AS (
 ), cur AS (
   SELECT * FROM (
     SELECT i.*, row_number() OVER (PARTITION BY i.incident_id
-        ORDER BY data_year DESC, submission_date DESC NULLS LAST, cleared_except_id ASC,
-                 agency_id, nibrs_month_id) AS rn
+        ORDER BY {CURRENT_BY_SUBMISSION}) AS rn
     FROM incidents i JOIN hom USING (incident_id)) WHERE rn = 1
 ), arr AS (
   SELECT DISTINCT incident_id FROM arrestees WHERE upper(regexp_replace(offense_code, '^\\s+|\\s+$', '', 'g')) = '09A'
@@ -112,11 +111,11 @@ def arrest_matches(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("arrestee_id").isNotNull().alias("matched"))
 
 
-_CURRENT_INCIDENT = """
+_CURRENT_INCIDENT = f"""
 cur AS (
   SELECT * FROM (
     SELECT i.*, row_number() OVER (PARTITION BY i.incident_id
-        ORDER BY data_year DESC, submission_date DESC NULLS LAST, cleared_except_id ASC) AS rn
+        ORDER BY {CURRENT_BY_SUBMISSION}) AS rn
     FROM incidents i) WHERE rn = 1
 ), clr AS (
   SELECT cur.incident_id,

@@ -7,7 +7,7 @@ import pytest
 
 from oracle import assert_same
 
-PLAN_MODULES = ("outcomes", "documented", "lookup_reports", "quality", "rollups", "agency_features", "scenarios",
+PLAN_MODULES = ("outcomes", "people", "documented", "lookup_reports", "quality", "rollups", "agency_features", "scenarios",
                 "fixed_score", "warehouse")
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +41,30 @@ def _smoothed_rows(scored: DataFrame, score_col: str, label: str) -> DataFrame:
             .unionByName(scored.select(score_col, F.lit(0.0).alias("_y"), (1 - t).alias("_w"))))
 
 
+SCORE_DIGITS = 6
+
+
+def _score_groups_as_vectors(scored: DataFrame, prob_col: str, label: str) -> DataFrame:
+    """(prob vector [1 - s, s], rate, weight) per distinct rounded score s.
+
+    MLlib finishes the isotonic fit on the driver from per-partition pools, so the scores are
+    first reduced to at most 10^SCORE_DIGITS distinct points by a distributed aggregation.
+    """
+    s = F.round(positive_probability(prob_col), SCORE_DIGITS)
+    groups = scored.groupBy(s.alias("_s")).agg(F.avg(F.col(label).cast("double")).alias("_rate"),
+                                               F.count("*").cast("double").alias("_w"))
+    assembled = VectorAssembler(inputCols=["_neg", "_s"], outputCol=prob_col).transform(
+        groups.withColumn("_neg", 1 - F.col("_s")))
+    return assembled.select(prob_col, "_rate", "_w")
+
+
 def fit_calibrator(scored: DataFrame, suffix: str, method: str, label: str = LABEL) -> list:
     """Stages mapping ``prob<suffix>`` to a calibrated probability column."""
     if method == "isotonic":
-        iso = IsotonicRegression(featuresCol=f"prob{suffix}", featureIndex=1, labelCol=label,
+        points = _score_groups_as_vectors(scored, f"prob{suffix}", label)
+        iso = IsotonicRegression(featuresCol=f"prob{suffix}", featureIndex=1, labelCol="_rate", weightCol="_w",
                                  predictionCol=CAL_PREFIX + suffix.strip("_"), isotonic=True)
-        return [iso.fit(scored)]
+        return [iso.fit(points)]
     slicer = VectorSlicer(inputCol=f"prob{suffix}", outputCol=f"score{suffix}", indices=[1])
     sliced = slicer.transform(scored)
     rows = _smoothed_rows(sliced, f"score{suffix}", label)

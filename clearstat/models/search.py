@@ -10,7 +10,6 @@ from __future__ import annotations
 import itertools
 import time
 
-from pyspark.ml import Pipeline
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +27,23 @@ def group_folds(df: DataFrame, k: int, seed: int = 11, group: str = GROUP) -> Da
     return df.join(folds, group)
 
 
+def vectorised(df: DataFrame, features, keep=(), label: str = LABEL) -> DataFrame:
+    """Fit the feature preprocessing once and return the cached (features, label, keep...)
+    frame. Only unsupervised statistics (medians, category codes) are shared across folds."""
+    prep = preprocessing(df, list(features)).fit(df)
+    return prep.transform(df).select("features", label, *keep).cache()
+
+
 def cv_score(df: DataFrame, features, kind: str, params: dict, fold_col: str = "fold", label: str = LABEL) -> dict:
-    """Mean Brier and Brier skill over the folds of ``df`` for one setting."""
+    """Mean Brier and Brier skill over the folds of ``df`` for one setting. ``df`` may be raw
+    (preprocessing is fitted once) or already hold the assembled ``features`` vector."""
+    if "features" not in df.columns:
+        df = vectorised(df, features, keep=[fold_col], label=label)
     folds = [r[0] for r in df.select(fold_col).distinct().collect()]
     briers, skills = [], []
     for k in sorted(folds):
         train, test = df.filter(F.col(fold_col) != k), df.filter(F.col(fold_col) == k)
-        model = Pipeline(stages=preprocessing(train, features).getStages() + [estimator(kind, **params)]).fit(train)
+        model = estimator(kind, **params).fit(train)
         row = metrics.score_table(model.transform(test).select(positive_probability("prob").alias("_p"), label),
                                   "_p", label).first()
         briers.append(row["brier"])
@@ -46,26 +55,28 @@ def cv_score(df: DataFrame, features, kind: str, params: dict, fold_col: str = "
 def grid_search(spark: SparkSession, train: DataFrame, features, grid: dict, k: int = 4, kind: str = "forest",
                 parallelism: int = 4) -> tuple[DataFrame, object]:
     """Cross-validate every setting of ``grid`` on k incident-whole folds with MLlib's
-    CrossValidator (fold column, parallel fits); the best setting is refit on all rows.
-    Returns (trial table, refit best pipeline model)."""
-    data = group_folds(train, k).cache()
-    prep = preprocessing(data, features)
+    CrossValidator (fold column, parallel fits) over the vectorised frame; the best setting is
+    refit on all rows. Returns (trial table, preprocessing + refit best model)."""
+    from pyspark.ml import PipelineModel
+    folded = group_folds(train, k)
+    prep = preprocessing(folded, list(features)).fit(folded)
+    data = prep.transform(folded).select("features", LABEL, "fold").cache()
     est = estimator(kind)
     builder = ParamGridBuilder()
     for name, values in grid.items():
         builder = builder.addGrid(est.getParam(name), values)
     maps = builder.build()
-    cv = CrossValidator(estimator=Pipeline(stages=prep.getStages() + [est]), estimatorParamMaps=maps,
-                        evaluator=BrierEvaluator("prob"), foldCol="fold", parallelism=parallelism, seed=1)
+    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=BrierEvaluator("prob"), foldCol="fold",
+                        numFolds=k, parallelism=parallelism, seed=1)
     fitted = cv.fit(data)
-    rows = []
     best = min(range(len(maps)), key=lambda i: fitted.avgMetrics[i])
+    rows = []
     for i, (pm, score) in enumerate(zip(maps, fitted.avgMetrics)):
         settings = {p.name: v for p, v in pm.items()}
         rows.append((i, str(sorted(settings.items())), float(score), i == best))
     table = spark.createDataFrame(rows, "candidate int, settings string, mean_cv_brier double, chosen boolean")
     data.unpersist()
-    return table, fitted.bestModel
+    return table, PipelineModel(stages=list(prep.stages) + [fitted.bestModel])
 
 
 def expand_grid(grid: dict) -> list[dict]:
@@ -84,7 +95,7 @@ def halving_search(spark: SparkSession, train: DataFrame, features, grid: dict,
     while factor ** rounds < len(candidates):
         rounds += 1
     u = splits.unit_hash(F.col(group), seed)
-    data = group_folds(train.withColumn("_u", u), k).cache()
+    data = vectorised(group_folds(train.withColumn("_u", u), k), features, keep=["fold", "_u"])
     trials = []
     alive = list(range(len(candidates)))
     for r in range(rounds + 1):
@@ -125,27 +136,27 @@ def early_stopping_rounds(curve: list[float], patience: int) -> tuple[int, int]:
 
 
 def boosted_early_stop(train: DataFrame, valid: DataFrame, features, max_rounds: int, patience: int,
-                       label: str = LABEL, **params):
+                       label: str = LABEL, refit: bool = True, prep=None, **params):
     """Fit boosted trees for up to ``max_rounds``, read the validation log-loss curve, stop
-    after ``patience`` rounds without improvement and refit at the best round. Returns
-    (pipeline model, curve, rounds inspected, best round)."""
-    prep = preprocessing(train, features).fit(train)
+    after ``patience`` rounds without improvement and (if ``refit``) refit at the best round.
+    Returns (pipeline model or None, curve, rounds inspected, best round)."""
+    prep = prep or preprocessing(train, features).fit(train)
     tr, va = prep.transform(train).cache(), prep.transform(valid).cache()
     model = estimator("boosted", maxIter=max_rounds, **params).fit(tr)
     curve = [loss / 2.0 for loss in model.evaluateEachIteration(va)]
     inspected, best = early_stopping_rounds(curve, patience)
-    final = estimator("boosted", maxIter=best, **params).fit(tr)
+    final = estimator("boosted", maxIter=best, **params).fit(tr) if refit else None
     tr.unpersist()
     va.unpersist()
     from pyspark.ml import PipelineModel
-    return PipelineModel(stages=list(prep.stages) + [final]), curve, inspected, best
+    return (PipelineModel(stages=list(prep.stages) + [final]) if refit else None), curve, inspected, best
 
 
 def ensemble_growth(spark: SparkSession, train: DataFrame, features, start: int = 5, min_gain: float = 0.01,
                     budget_seconds: float = 600.0, max_doublings: int = 6, k: int = 2, **params) -> DataFrame:
     """Double the tree count while cross-validated skill gains at least ``min_gain`` (relative)
     and time remains. Returns the history; the best row is flagged (not merely the last)."""
-    data = group_folds(train, k).cache()
+    data = vectorised(group_folds(train, k), features, keep=["fold"])
     history = []
     began = time.time()
     trees, previous = start, None

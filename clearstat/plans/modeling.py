@@ -183,7 +183,7 @@ def forest_model_search(spark: SparkSession, folder: str) -> DataFrame:
 BOOSTED_GRID = {"maxDepth": [2, 3], "stepSize": [0.1, 0.3]}
 
 
-def boosted_model_search(spark: SparkSession, folder: str, max_rounds: int = 60, patience: int = 10) -> DataFrame:
+def boosted_model_search(spark: SparkSession, folder: str, max_rounds: int = 40, patience: int = 10) -> DataFrame:
     """Boosted-tree settings chosen by early-stopped validation log loss, calibrated, scored."""
     rows = model_rows(spark, folder)
     incidents = rows.select(fs.GROUP).distinct()
@@ -191,9 +191,10 @@ def boosted_model_search(spark: SparkSession, folder: str, max_rounds: int = 60,
     tagged = rows.join(parts, fs.GROUP)
     train, valid, hold = (tagged.filter(F.col("split") == s).drop("split") for s in ("train", "eval", "holdout"))
     results = []
+    prep = preprocessing(train, list(fs.FULL)).fit(train)
     for settings in search.expand_grid(BOOSTED_GRID):
         _m, curve, inspected, best = search.boosted_early_stop(train, valid, list(fs.FULL), max_rounds, patience,
-                                                               **settings)
+                                                               refit=False, prep=prep, **settings)
         results.append((settings, best, curve[best - 1]))
     settings, rounds, loss = min(results, key=lambda r: r[2])
     model = _fit_calibrated(train.unionByName(valid), kind="boosted", maxIter=rounds, **settings)

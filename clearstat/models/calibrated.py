@@ -15,6 +15,8 @@ calibrated columns back into one probability.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
@@ -27,6 +29,7 @@ from .feature_sets import LABEL
 from .pipeline import estimator, preprocessing
 
 CAL_PREFIX = "cal_p_"
+FOLD_PARALLELISM = 4
 CAL_VECTOR_PREFIX = "cal_prob_"
 
 
@@ -75,30 +78,49 @@ def fit_calibrator(scored: DataFrame, suffix: str, method: str, label: str = LAB
     return [slicer, lr.fit(rows)]
 
 
-def fit_calibrated(train: DataFrame, features, fold_col: str, kind: str = "forest", method: str = "isotonic",
-                   ensemble: bool = True, label: str = LABEL, **params) -> PipelineModel:
-    """Fit preprocessing once on ``train``, then a calibrated ensemble over its folds."""
+def fit_calibrated_many(train: DataFrame, features, fold_col: str, kind: str = "forest",
+                        methods=("isotonic",), ensemble: bool = True, label: str = LABEL,
+                        **params) -> dict[str, PipelineModel]:
+    """Fit preprocessing once on ``train``, then the base trees over its folds once, and one
+    calibrated model per method on the shared fold scores. Returns {method: model}."""
     prep = preprocessing(train, features).fit(train)
     data = prep.transform(train).select("features", label, fold_col).cache()
     folds = [r[0] for r in data.select(fold_col).distinct().orderBy(fold_col).collect()]
-    stages = list(prep.stages)
+    stages = {m: list(prep.stages) for m in methods}
     if ensemble:
-        for k in folds:
+        def fit_fold(k):
             suffix = f"_{k}"
             model = estimator(kind, suffix, label=label, **params).fit(data.filter(F.col(fold_col) != k))
-            held = model.transform(data.filter(F.col(fold_col) == k))
-            stages += [model] + fit_calibrator(held, suffix, method, label)
+            held = model.transform(data.filter(F.col(fold_col) == k)).select(f"prob{suffix}", label).cache()
+            calibrators = {m: fit_calibrator(held, suffix, m, label) for m in methods}
+            held.unpersist()
+            return model, calibrators
+
+        # Fold fits are independent Spark jobs; a few driver threads submit them together.
+        with ThreadPoolExecutor(max_workers=min(len(folds), FOLD_PARALLELISM) or 1) as pool:
+            fitted = list(pool.map(fit_fold, folds))
+        for model, calibrators in fitted:
+            for m in methods:
+                stages[m] += [model] + calibrators[m]
     else:
         oof = None
         for k in folds:
             model = estimator(kind, "_oof", label=label, **params).fit(data.filter(F.col(fold_col) != k))
             part = model.transform(data.filter(F.col(fold_col) == k)).select("prob_oof", label)
             oof = part if oof is None else oof.unionByName(part)
-        oof = oof.withColumnRenamed("prob_oof", "prob_all")
+        oof = oof.withColumnRenamed("prob_oof", "prob_all").cache()
         full = estimator(kind, "_all", label=label, **params).fit(data)
-        stages += [full] + fit_calibrator(oof, "_all", method, label)
+        for m in methods:
+            stages[m] += [full] + fit_calibrator(oof, "_all", m, label)
+        oof.unpersist()
     data.unpersist()
-    return PipelineModel(stages=stages)
+    return {m: PipelineModel(stages=st) for m, st in stages.items()}
+
+
+def fit_calibrated(train: DataFrame, features, fold_col: str, kind: str = "forest", method: str = "isotonic",
+                   ensemble: bool = True, label: str = LABEL, **params) -> PipelineModel:
+    """Fit preprocessing once on ``train``, then a calibrated ensemble over its folds."""
+    return fit_calibrated_many(train, features, fold_col, kind, (method,), ensemble, label, **params)[method]
 
 
 def predict(model: PipelineModel, df: DataFrame, out: str = "p_unresolved") -> DataFrame:

@@ -84,8 +84,17 @@ def expand_grid(grid: dict) -> list[dict]:
     return [dict(zip(names, values)) for values in itertools.product(*[grid[n] for n in names])]
 
 
+def parallel_scores(data: DataFrame, features, kind: str, candidates: dict, parallelism: int = 4) -> dict:
+    """Mean cross-validated Brier of each candidate; candidates are fitted from a few driver
+    threads at once, so their Spark jobs share the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {i: pool.submit(cv_score, data, features, kind, params) for i, params in candidates.items()}
+        return {i: f.result()["brier"] for i, f in futures.items()}
+
+
 def halving_search(spark: SparkSession, train: DataFrame, features, grid: dict, kind: str = "forest",
-                   factor: int = 3, k: int = 2, seed: int = 5, group: str = GROUP) -> DataFrame:
+                   factor: int = 3, k: int = 2, seed: int = 5, group: str = GROUP, parallelism: int = 4) -> DataFrame:
     """Successive halving: every candidate starts on a small incident-hash sample; each round
     keeps the best 1/factor of candidates and multiplies the sampled incidents by ``factor``.
     Samples are nested (an incident in a smaller sample is in every larger one).
@@ -102,9 +111,7 @@ def halving_search(spark: SparkSession, train: DataFrame, features, grid: dict,
         share = min(1.0, float(factor) ** (r - rounds))
         sample = data.filter(F.col("_u") < share) if share < 1.0 else data
         n_rows = sample.count()
-        scores = {}
-        for i in alive:
-            scores[i] = cv_score(sample, features, kind, candidates[i])["brier"]
+        scores = parallel_scores(sample, features, kind, {i: candidates[i] for i in alive}, parallelism)
         keep = max(1, len(alive) // factor)
         ranked = sorted(alive, key=lambda i: (scores[i], i))
         for i in alive:

@@ -74,8 +74,9 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         raw = Pipeline(stages=prep.getStages() + [estimator(kind, **params)]).fit(train)
         scored = raw.transform(holdout).withColumn("_p", positive_probability("prob"))
         out.append(_score_row(scored, "_p", f"{kind}_uncalibrated"))
-        for method in ("isotonic", "sigmoid"):
-            model = _fit_calibrated(train, features, kind, method, ensemble=True, **params)
+        folded = search.group_folds(train, CAL_FOLDS)
+        models = calibrated.fit_calibrated_many(folded, features, "fold", kind, ("isotonic", "sigmoid"), **params)
+        for method, model in models.items():
             out.append(_score_row(calibrated.predict(model, holdout), "p_unresolved", f"{kind}_{method}"))
     result = out[0]
     for o in out[1:]:

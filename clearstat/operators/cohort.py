@@ -72,11 +72,18 @@ def current_incidents(incidents: DataFrame, by_submission: bool = True) -> DataF
 
 
 def cleared_exceptionally(current: DataFrame, code_lookups: DataFrame) -> DataFrame:
-    """(incident_id, agency_id, data_year, cleared_ac): whether the current clearance is A or C."""
-    decoded = decode(current, code_lookups, "cleared_except", "cleared_except_id",
-                     code_as="_ce_code")
-    return (decoded.groupBy("incident_id")
-            .agg(F.max(F.col("_ce_code").isin(*EXCEPTIONAL_RESOLVED_CODES)).alias("cleared_ac")))
+    """(incident_id, cleared_ac): whether the current clearance decodes to A or C.
+
+    The lookup side is reduced to one flag per (batch year, code id) first, so duplicated
+    code rows cannot multiply incidents and no aggregation over incidents is needed.
+    """
+    from ..functions.lookups import yearly_lookup
+    flags = (yearly_lookup(code_lookups, "cleared_except")
+             .groupBy("batch_year", "code_id")
+             .agg(F.max(F.col("code").isin(*EXCEPTIONAL_RESOLVED_CODES)).alias("cleared_ac")))
+    cond = (F.col("data_year") == F.col("batch_year")) & (F.col("cleared_except_id") == F.col("code_id"))
+    return (current.join(F.broadcast(flags), cond, "left")
+            .select("incident_id", F.coalesce(F.col("cleared_ac"), F.lit(False)).alias("cleared_ac")))
 
 
 def homicide_arrest_incidents(arrestees: DataFrame) -> DataFrame:

@@ -97,3 +97,12 @@ def test_permutation_ranks_planted_features_first(spark):
 def test_early_stopping_rule():
     assert search.early_stopping_rounds([5, 4, 3, 3.5, 3.6, 3.7], 2) == (5, 3)
     assert search.early_stopping_rounds([5, 4, 3], 10) == (3, 3)
+
+
+def test_distributed_platt_path_agrees(spark, monkeypatch):
+    df, _s, _y = _scores(spark)
+    groups = calibration.score_groups(df, "score", "y")
+    local = calibration.platt_fit(groups)
+    monkeypatch.setattr(calibration, "LOCAL_FIT_MAX_GROUPS", 0)
+    distributed = calibration.platt_fit(groups)
+    assert distributed == pytest.approx(local, abs=1e-4)

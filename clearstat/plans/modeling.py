@@ -19,7 +19,7 @@ from ..models import calibrated, explain, feature_sets as fs, search
 from ..models.evaluation import positive_probability
 from ..models.pipeline import estimator, feature_names, preprocessing
 from ..operators import extract, metrics, splits
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from ..sources.parquet import Tables
 from ..sources.snapshot import write_snapshot
 from .splits import holdout_split
@@ -31,7 +31,7 @@ CAL_FOLDS = 3
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The model table, checkpointed (reliable checkpoint in the shared folder)."""
     table = extract.model_table(extract.wide_extract(Tables(spark, folder)))
-    return table.checkpoint(eager=True)
+    return cut_lineage(spark, table)
 
 
 def train_holdout(rows: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +126,7 @@ def incident_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Fit a calibrated forest on incident features, save it, load it back, score both ways."""
-    rows = incident_rows(spark, folder).checkpoint(eager=True)
+    rows = cut_lineage(spark, incident_rows(spark, folder))
     model = _fit_calibrated(rows, INCIDENT_FEATURES)
     path = path or scratch_path(spark, "calibrated-forest")
     model.write().overwrite().save(path)

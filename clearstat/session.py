@@ -58,3 +58,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique path under the shared checkpoint folder for a written table."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(spark: SparkSession, df):
+    """Checkpoint ``df`` eagerly into the session's shared checkpoint folder.
+
+    Iterative model fits then read the checkpointed files instead of recomputing the plan,
+    and a lost executor's partitions are re-read rather than recomputed from the sources.
+    """
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)

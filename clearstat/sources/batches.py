@@ -60,10 +60,20 @@ def _with_batch(df: DataFrame, path_col: F.Column) -> DataFrame:
     })
 
 
+# Charsets Spark reads without its setting for other Java charsets.
+STANDARD_CHARSETS = ("iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32", "utf-8")
+
+
 def read_batches(spark: SparkSession, root: str, table: str, states=None, years=None,
                  schema: T.StructType | None = None, encoding: str = "UTF-8") -> DataFrame:
-    """All chosen batches of one table, typed by position, with batch_state and batch_year."""
+    """All chosen batches of one table, typed by position, with batch_state and batch_year.
+
+    Files in other encodings (such as windows-1251) turn on Spark's setting for other Java
+    charsets for this session.
+    """
     schema = schema or SCHEMAS[table]
+    if encoding.lower() not in STANDARD_CHARSETS:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     reader = (spark.read.schema(schema).options(**CSV_OPTIONS).option("encoding", encoding)
               .option("emptyValue", EMPTY_MARK))
     df = reader.csv(batch_paths(root, table, states, years))

@@ -55,3 +55,12 @@ def test_snapshot_overwrites_on_rerun(spark, tmp_path):
     write_snapshot(spark, df, "stage", str(tmp_path), "270110")
     write_snapshot(spark, df, "stage", str(tmp_path), "270110")
     assert read_snapshot(spark, str(tmp_path), "stage", "270110").count() == 5
+
+
+def test_windows_1251_batch(spark, tmp_path):
+    # made-up Cyrillic place name in a legacy single-byte encoding
+    path = tmp_path / "RI" / "RI-2024" / "NIBRS_OFFENSE.csv"
+    os.makedirs(path.parent)
+    path.write_bytes("ID,INC,CODE,NOTE\n1,10,09A,Москва\n".encode("windows-1251"))
+    rows = batches.read_batches(spark, str(tmp_path), "offenses", schema=SCHEMA, encoding="windows-1251").collect()
+    assert rows[0].note == "Москва"

@@ -64,3 +64,27 @@ def test_windows_1251_batch(spark, tmp_path):
     path.write_bytes("ID,INC,CODE,NOTE\n1,10,09A,Москва\n".encode("windows-1251"))
     rows = batches.read_batches(spark, str(tmp_path), "offenses", schema=SCHEMA, encoding="windows-1251").collect()
     assert rows[0].note == "Москва"
+
+
+def test_archive_members_read_in_place(spark, tmp_path):
+    import zipfile
+
+    from clearstat.sources import archives
+    os.makedirs(tmp_path / "RI")
+    # made-up rows inside a redundant nested folder, member name in another letter case
+    with zipfile.ZipFile(tmp_path / "RI" / "RI-2024.zip", "w") as z:
+        z.writestr("RI-2024/RI/nibrs_offense.CSV", 'A,B,C,D\r\n1,10,09A,"x, y"\r\n2,11,13A,""\r\n')
+        z.writestr("RI-2024/RI/NIBRS_ARRESTEE.csv", "A,B\n9,9\n")
+    rows = {r.offense_id: r for r in archives.read_archive_table(spark, str(tmp_path), "offenses", schema=SCHEMA).collect()}
+    assert set(rows) == {1, 2}
+    assert rows[1].note == "x, y" and rows[2].note == ""
+    assert (rows[1].batch_state, rows[1].batch_year) == ("RI", 2024)
+
+
+def test_manifest_lists_missing_files(spark, tmp_path):
+    from clearstat.sources import archives
+    write(str(tmp_path / "RI" / "RI-2024" / "nibrs_offense.csv"), "x\n")
+    write(str(tmp_path / "RI" / "RI-2024" / "NIBRS_ARRESTEE.csv"), "x\n")
+    write(str(tmp_path / "NH" / "NH-2023" / "NIBRS_OFFENSE.csv"), "x\n")
+    out = archives.batch_manifest(spark, str(tmp_path), ["NIBRS_OFFENSE.csv", "NIBRS_ARRESTEE.csv"]).collect()
+    assert [(r.batch_state, r.batch_year, r.missing_file) for r in out] == [("NH", 2023, "NIBRS_ARRESTEE.csv")]

@@ -6,8 +6,6 @@ category) that is then joined or broadcast onto the rows to transform.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -69,7 +67,3 @@ def average_ranks(long: DataFrame, group_cols: list[str], value_col: str = "valu
     order = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_c").over(order), F.lit(0))
     return counts.select(*group_cols, value_col, (before + (F.col("_c") + 1) / 2.0).alias("rank"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

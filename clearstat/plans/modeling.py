@@ -9,7 +9,6 @@ runs in seconds to minutes; the functions take the settings as arguments.
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -263,7 +262,7 @@ def _pd_numeric(model, rows, features) -> DataFrame:
 def _pd_categorical(model, rows, features) -> DataFrame:
     out = None
     for f in features:
-        levels = explain.categorical_levels([], rows, f)
+        levels = explain.categorical_levels(rows, f)
         curve = explain.partial_dependence(model, rows, f, levels, "string")
         out = curve if out is None else out.unionByName(curve)
     return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.lookups import decode, decode_canonical
+from ..functions.lookups import decode_canonical
 from ..functions.text import whole_number
 from ..operators import cohort
 from ..sources.parquet import Tables

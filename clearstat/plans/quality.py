@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
 from ..sources.parquet import Tables
-from ..sources.schemas import ALL_TABLES
 
 # Declared rules of the fact tables, as (table, column, rule, argument).
 CONSTRAINT_RULES = (

@@ -142,3 +142,12 @@ def test_last_batch_wins_and_drift(spark):
     assert [(r.code_id, r.name) for r in current] == [(3, "Firearm (Automatic)\r")]
     drift = lookup_reports.lookup_drift_report(spark, folder).collect()
     assert drift[0].names == ["Firearm (Automatic)", "Handgun"] and drift[0].batches == 3
+
+
+def test_ordinal_codes_sorted_with_unseen_minus_one(spark):
+    from clearstat.operators import preprocess
+    train = spark.createDataFrame([("b",), ("a",), (None,)], "c string")
+    codes = preprocess.ordinal_codes(train, ["c"])
+    scored = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z"), (4, None)], "id int, c string")
+    out = {r.id: r.c for r in preprocess.apply_ordinal_codes(scored, codes, ["c"]).collect()}
+    assert out == {1: 0, 2: 1, 3: -1, 4: 2}

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import ensure_checkpoint_dir
+from ..session import scratch_path
 
 
 def snapshot_path(root: str, name: str, snapshot_date: str) -> str:
@@ -20,8 +20,12 @@ def snapshot_path(root: str, name: str, snapshot_date: str) -> str:
 
 def write_snapshot(spark: SparkSession, df: DataFrame, name: str, root: str | None = None,
                    snapshot_date: str | None = None) -> DataFrame:
-    """Write ``df`` as the dated snapshot ``name`` and return the snapshot read back."""
-    root = root or os.path.join(ensure_checkpoint_dir(spark), "snapshots")
+    """Write ``df`` as the dated snapshot ``name`` and return the snapshot read back.
+
+    Without ``root`` the snapshot goes to a run-unique folder under the shared checkpoint
+    folder; with it, rerunning on the same date replaces that date's snapshot.
+    """
+    root = root or scratch_path(spark, "snapshots")
     snapshot_date = snapshot_date or dt.date.today().strftime("%y%m%d")
     path = snapshot_path(root, name, snapshot_date)
     df.write.mode("overwrite").parquet(path)

@@ -45,12 +45,18 @@ def build_session(master: str | None = None, app_name: str = "clearstat",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, setting a private one only if unset."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    """Return the session's shared checkpoint folder, setting a private one only if unset.
+
+    The folder comes from ``spark.checkpoint.dir`` in the session or the context settings;
+    a private local folder is created only when neither names one (local runs and tests).
+    """
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
         current = tempfile.mkdtemp(prefix="clearstat-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current
 
 

@@ -81,9 +81,11 @@ def wide_extract(t) -> DataFrame:
     props = decode(props, t.code_lookups, "prop_loss_type", "prop_loss_id", name_as="loss")
     props = (props.select("incident_id", "description", "loss").distinct().groupBy("incident_id")
              .agg(F.array_sort(F.collect_list(F.struct("description", "loss"))).alias("property_items")))
-    counts = cohort.cohort_victims(t.offenses, t.victim_offenses, t.victims, t.code_lookups)
-    from .rollups import incident_people_counts
-    people = incident_people_counts(counts, t.offenders)
+    # The pairs are exactly cohort victims x offender rows, so the incident's distinct victims
+    # and offenders (a missing offender counting as one) come from the pairs themselves.
+    people = labels.groupBy("incident_id").agg(
+        F.count_distinct("victim_id").cast("int").alias("num_of_victims"),
+        F.greatest(F.count_distinct("offender_id"), F.lit(1)).cast("int").alias("num_of_killers"))
     return (labels
             .join(inc, "incident_id", "left")
             .join(agency, ["agency_id", "incident_data_year"], "left")

@@ -80,10 +80,11 @@ def fit_calibrator(scored: DataFrame, suffix: str, method: str, label: str = LAB
 
 def fit_calibrated_many(train: DataFrame, features, fold_col: str, kind: str = "forest",
                         methods=("isotonic",), ensemble: bool = True, label: str = LABEL,
-                        **params) -> dict[str, PipelineModel]:
-    """Fit preprocessing once on ``train``, then the base trees over its folds once, and one
-    calibrated model per method on the shared fold scores. Returns {method: model}."""
-    prep = preprocessing(train, features).fit(train)
+                        prep: PipelineModel | None = None, **params) -> dict[str, PipelineModel]:
+    """Fit preprocessing once on ``train`` (or use ``prep``), then the base trees over its
+    folds once, and one calibrated model per method on the shared fold scores.
+    Returns {method: model}."""
+    prep = prep or preprocessing(train, features).fit(train)
     data = prep.transform(train).select("features", label, fold_col).cache()
     folds = [r[0] for r in data.select(fold_col).distinct().orderBy(fold_col).collect()]
     stages = {m: list(prep.stages) for m in methods}

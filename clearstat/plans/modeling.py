@@ -63,22 +63,35 @@ def _score_row(scored: DataFrame, p: str, name: str, extra: dict | None = None)
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Holdout Brier score and skill of forest and boosted models, with and without calibration."""
+    """Holdout Brier score and skill of forest and boosted models, with and without calibration.
+
+    Both families share one fitted preprocessing and one fold assignment, and are fitted
+    concurrently; each family's calibrators share its per-fold trees.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     train, holdout = train_holdout(model_rows(spark, folder))
     features = list(fs.FULL)
-    out = []
-    for kind, params in (("forest", FOREST_SETTINGS), ("boosted", {"maxIter": 20, "maxDepth": 3})):
-        prep = preprocessing(train, features)
-        from pyspark.ml import Pipeline
-        raw = Pipeline(stages=prep.getStages() + [estimator(kind, **params)]).fit(train)
+    folded = search.group_folds(train, CAL_FOLDS).cache()
+    prep = preprocessing(folded, features).fit(folded)
+    vectors = prep.transform(folded).select("features", fs.LABEL).cache()
+
+    def family(kind_params):
+        kind, params = kind_params
+        raw = PipelineModel(stages=list(prep.stages) + [estimator(kind, **params).fit(vectors)])
         scored = raw.transform(holdout).withColumn("_p", positive_probability("prob"))
-        out.append(_score_row(scored, "_p", f"{kind}_uncalibrated"))
-        folded = search.group_folds(train, CAL_FOLDS)
-        models = calibrated.fit_calibrated_many(folded, features, "fold", kind, ("isotonic", "sigmoid"), **params)
-        for method, model in models.items():
-            out.append(_score_row(calibrated.predict(model, holdout), "p_unresolved", f"{kind}_{method}"))
-    result = out[0]
-    for o in out[1:]:
+        rows = [_score_row(scored, "_p", f"{kind}_uncalibrated")]
+        models = calibrated.fit_calibrated_many(folded, features, "fold", kind, ("isotonic", "sigmoid"),
+                                                prep=prep, **params)
+        rows += [_score_row(calibrated.predict(m, holdout), "p_unresolved", f"{kind}_{method}")
+                 for method, m in models.items()]
+        return rows
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        parts = [r for rows in pool.map(family, (("forest", FOREST_SETTINGS), ("boosted", {"maxIter": 20, "maxDepth": 3})))
+                 for r in rows]
+    result = parts[0]
+    for o in parts[1:]:
         result = result.unionByName(o)
     return result
 
@@ -190,12 +203,18 @@ def boosted_model_search(spark: SparkSession, folder: str, max_rounds: int = 40,
     parts = splits.quota_split(incidents, fs.GROUP, [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)], seed=1)
     tagged = rows.join(parts, fs.GROUP)
     train, valid, hold = (tagged.filter(F.col("split") == s).drop("split") for s in ("train", "eval", "holdout"))
-    results = []
+    from concurrent.futures import ThreadPoolExecutor
+
     prep = preprocessing(train, list(fs.FULL)).fit(train)
-    for settings in search.expand_grid(BOOSTED_GRID):
-        _m, curve, inspected, best = search.boosted_early_stop(train, valid, list(fs.FULL), max_rounds, patience,
-                                                               refit=False, prep=prep, **settings)
-        results.append((settings, best, curve[best - 1]))
+
+    def early_stopped(settings):
+        _m, curve, _inspected, best = search.boosted_early_stop(train, valid, list(fs.FULL), max_rounds, patience,
+                                                                refit=False, prep=prep, **settings)
+        return settings, best, curve[best - 1]
+
+    # Candidates are independent fits; a few driver threads submit their jobs together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(early_stopped, search.expand_grid(BOOSTED_GRID)))
     settings, rounds, loss = min(results, key=lambda r: r[2])
     model = _fit_calibrated(train.unionByName(valid), kind="boosted", maxIter=rounds, **settings)
     return _score_row(calibrated.predict(model, hold), "p_unresolved", "calibrated_boosted",

@@ -22,3 +22,10 @@ def test_projection_is_pruned_at_scan(spark, small_dir):
 def test_top_k_is_a_distributed_top_k(spark, small_dir):
     text = plan_text(quality.top_duplicate_incidents(spark, small_dir))
     assert "TakeOrderedAndProject" in text
+
+
+def test_catalog_lists_every_query_module_function():
+    from clearstat.plans.catalog import queries
+    names = queries()
+    assert "unresolved_by_state_year" in names and "scenario_scoring" in names
+    assert len(names) >= 70

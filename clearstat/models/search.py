@@ -149,9 +149,17 @@ def boosted_early_stop(train: DataFrame, valid: DataFrame, features, max_rounds:
     Returns (pipeline model or None, curve, rounds inspected, best round)."""
     prep = prep or preprocessing(train, features).fit(train)
     tr, va = prep.transform(train).cache(), prep.transform(valid).cache()
-    model = estimator("boosted", maxIter=max_rounds, **params).fit(tr)
-    curve = [loss / 2.0 for loss in model.evaluateEachIteration(va)]
-    inspected, best = early_stopping_rounds(curve, patience)
+    # Rounds depend only on earlier rounds (no row subsampling), so a shorter fit's curve is a
+    # prefix of a longer one's: fit 2 x patience rounds, doubling only while the rule has not
+    # fired, instead of always fitting max_rounds.
+    rounds = min(max_rounds, max(2 * patience, 1))
+    while True:
+        model = estimator("boosted", maxIter=rounds, **params).fit(tr)
+        curve = [loss / 2.0 for loss in model.evaluateEachIteration(va)]
+        inspected, best = early_stopping_rounds(curve, patience)
+        if inspected < len(curve) or rounds >= max_rounds:
+            break
+        rounds = min(max_rounds, rounds * 2)
     final = estimator("boosted", maxIter=best, **params).fit(tr) if refit else None
     tr.unpersist()
     va.unpersist()

@@ -7,9 +7,10 @@ shingles in the same order, which makes sketches sensitive to edit similarity. T
 one are aligned: the longest common subsequence of their shingles, searched only within the band
 that the threshold leaves open, over the number of shingles in either.
 
-Texts with a common sketch are not all compared with each other. One member is compared with
-the rest, which merges groups of copies at once; only members still in different classes are
-compared further, with more members each round, until none are left.
+Texts with a common sketch are not all compared with each other. First one member is compared
+with the rest, which merges groups of copies at once. Only sketches whose members are then still
+in different classes are searched further, in blocks of bounded size, where texts that other
+links have joined meanwhile are passed over.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .blocks import MIX, materialize, read_table, text_blocks, word_terms
 from .components import connected_components
@@ -28,6 +29,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 40
 SKETCH_SHINGLES = 6
+BLOCK_TEXTS = 256  # texts of one sketch that a task compares with as many others
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +128,38 @@ def _verify(threshold: float):
     return run
 
 
+def _compare_blocks(threshold: float):
+    """Links between texts of one sketch that are in different classes, as few as join them."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, classes, block = (table.column(c).to_numpy() for c in ("doc_id", "class_id", "block"))
+        sketch = table.column("sketch")[0].as_py()
+        own = np.stack([row.values.to_numpy() for row in table.column("sketches")])
+        texts = [row.values.to_numpy() for row in table.column("shingles")]
+        lower = np.flatnonzero(block == table.column("low")[0].as_py())
+        upper = np.flatnonzero(block == table.column("high")[0].as_py())
+        parent = {c: c for c in classes.tolist()}
+
+        def find(c: int) -> int:
+            while parent[c] != c:
+                parent[c] = c = parent[parent[c]]
+            return c
+
+        found = []
+        for x in lower:
+            others = upper[(classes[upper] != classes[x]) & ((ids[upper] > ids[x]) | (block[upper] != block[x]))]
+            # A pair is compared under the first sketch it has in common only.
+            first = (own[others] == own[x]).argmax(1)
+            for y in others[own[x][first] == sketch]:
+                a, b = find(int(classes[x])), find(int(classes[y]))
+                if a != b and aligned_similarity(texts[x], texts[y], threshold) >= threshold:
+                    parent[a] = b
+                    found.append((ids[x], ids[y]))
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return run
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the texts it is linked to directly or not.
 
@@ -139,46 +173,30 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = SIM
         _sketch, "doc_id long, digest binary, sketches array<long>"), "sketches")
     copies = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     # Each distinct text goes on under its smallest id.
-    members = (sketched.join(copies.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"])
-               .select("doc_id", F.explode("sketches").alias("sketch")).distinct())
-    shared = members.groupBy("sketch").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).filter("lowest <> highest")
-    members = materialize(spark, members.join(shared.select("sketch"), "sketch"), "sketch-members")
-    sequences = materialize(spark, with_id.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(
-        _shingle_rows, "doc_id long, shingles array<long>"), "shingles")
-
-    classes = members.select("doc_id", F.col("doc_id").alias("class_id")).distinct()
-    links, pivots = None, 1
-    while True:
-        # Members whose sketch still joins several classes; those of the rarest classes are compared with all others.
-        placed = members.join(classes, "doc_id")
-        mixed = placed.groupBy("sketch").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low <> high").select("sketch")
-        placed = materialize(spark, placed.join(mixed, "sketch"), "mixed-members")
-        if placed.isEmpty():
-            break
-        sizes = placed.groupBy("sketch", "class_id").agg(F.count("*").alias("size"), F.min("doc_id").alias("lowest"))
-        if pivots == 1:
-            chosen = sizes.groupBy("sketch").agg(F.min(F.struct("size", "lowest", "class_id")).alias("p")).select(
-                "sketch", F.lit(1).alias("rank"), F.col("p.lowest").alias("a"), F.col("p.class_id").alias("class_a"))
-        else:
-            order = Window.partitionBy("sketch").orderBy("size", "class_id", "doc_id")
-            chosen = (placed.join(sizes, ["sketch", "class_id"]).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= pivots)
-                      .select("sketch", "rank", F.col("doc_id").alias("a"), F.col("class_id").alias("class_a")))
-        chosen = materialize(spark, chosen, "pivots")
-        pairs = (placed.join(chosen, "sketch").filter("class_id <> class_a")
-                 .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
-        sided = (pairs.join(sequences.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-                 .join(sequences.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").select("a", "b", "left", "right"))
-        found = materialize(spark, sided.mapInArrow(_verify(threshold), "a long, b long"), "near-links")
-        links = found if links is None else links.unionAll(found)
-        grouped = connected_components(spark, links)
-        classes = (classes.select("doc_id").join(grouped.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                   .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
-        # A compared member has met all others of its sketch.
-        members = placed.select("sketch", "doc_id").join(chosen.select("sketch", F.col("a").alias("doc_id")), ["sketch", "doc_id"], "left_anti")
-        pivots *= 8
-
+    distinct = sketched.join(copies.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"]).select("doc_id", "sketches")
+    members = distinct.select("doc_id", F.explode("sketches").alias("sketch")).distinct()
+    shared = members.groupBy("sketch").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.count("*").alias("size")).filter("pivot <> last")
+    members = materialize(spark, members.join(shared.drop("last"), "sketch"), "sketch-members")
+    involved = with_id.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(_shingle_rows, "doc_id long, shingles array<long>")
+    sequences = materialize(spark, involved.dropDuplicates(["doc_id"]), "shingles")
+
+    pairs = members.filter("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
+    sided = (pairs.join(sequences.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+             .join(sequences.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").select("a", "b", "left", "right"))
     same = sketched.join(copies.filter("first <> last"), "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    merged = connected_components(spark, same if links is None else same.unionAll(links))
+    links = materialize(spark, sided.mapInArrow(_verify(threshold), "a long, b long").unionAll(same), "near-links")
+    classes = connected_components(spark, links).withColumnRenamed("id", "doc_id")
+
+    placed = members.join(classes, "doc_id", "left").select("sketch", "doc_id", "size", F.coalesce("component", "doc_id").alias("class_id"))
+    mixed = (placed.groupBy("sketch").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.max("size").alias("size"))
+             .filter("low <> high and size > 2").select("sketch"))
+    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
+    blocked = (placed.join(mixed, "sketch").withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+               .select("sketch", "doc_id", "class_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    texts_of = sequences.join(distinct, "doc_id")
+    more = (blocked.join(texts_of, "doc_id").groupBy("sketch", "low", "high").applyInArrow(_compare_blocks(threshold), "a long, b long"))
+    merged = connected_components(spark, links.unionAll(materialize(spark, more, "near-links")))
     return (texts.select("doc_id").join(merged.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
 

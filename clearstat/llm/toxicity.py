@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .blocks import eight_bytes, read_table, text_blocks
 
-SAMPLE_PER_LABEL = 2000  # labelled texts per label used for the fit
+SAMPLE_PER_LABEL = 1500  # labelled texts per label used for the fit
 STRETCH_WORDS = 6
 GRAMS = (3, 4, 5)
 BUCKETS_LOG2 = 17
@@ -102,14 +102,17 @@ def calibrated(model: SubwordModel, texts: list[str], labels: np.ndarray) -> Sub
 
 def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """N-gram buckets of all stretches in a row, where each stretch begins, and its text."""
-    data, offsets = _joined(texts)
-    data = FOLD[data]
-    row, begin = stretches(data, offsets)
-    found = list(grams(data))
-    buckets = np.stack([b for b, _ in found], 1).ravel().astype(np.int32)
-    inside = np.stack([i for _, i in found], 1).ravel()
-    kept = np.append(0, np.cumsum(inside))
-    return buckets[inside], kept[begin * len(GRAMS)], row
+    parts, held = [], 0
+    for first in range(0, len(texts), 50):  # a few texts at once keep the intermediate arrays small
+        data, offsets = _joined(texts[first:first + 50])
+        data = FOLD[data]
+        row, begin = stretches(data, offsets)
+        found = [(bucket.astype(np.int32), inside) for bucket, inside in grams(data)]
+        inside = np.stack([i for _, i in found], 1).ravel()
+        kept = np.append(0, np.cumsum(inside))
+        parts.append((np.stack([b for b, _ in found], 1).ravel()[inside], kept[begin * len(GRAMS)] + held, row + first))
+        held += int(kept[-1])
+    return tuple(np.concatenate(part) for part in zip(*parts))
 
 
 def fit(texts: list[str], labels: np.ndarray, epochs: int = 2, rate: float = 0.05, seed: int = 7) -> SubwordModel:
@@ -167,11 +170,15 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 2, rate: float = 0.0
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> SubwordModel:
-    """Fit on at most ``per_label`` texts of each label (``doc_id``, ``toxic`` 0 or 1), spread by a hash."""
-    rows = (docs.select("doc_id", "text").join(labels.filter("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-            .filter("text is not null"))
-    parts = [rows.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for value in (0, 1)]
-    sample = parts[0].unionAll(parts[1]).select("text", "toxic").toPandas()
+    """Fit on at most ``per_label`` texts of each label (``doc_id``, ``toxic`` 0 or 1), spread by a hash.
+
+    Labels without a document, and null texts, ids and labels, teach nothing.
+    """
+    parts = [labels.filter(F.col("toxic") == value).select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+             for value in (0, 1)]
+    drawn = F.broadcast(parts[0].unionAll(parts[1]))  # at most twice per_label ids
+    sample = (docs.select("doc_id", "text").join(drawn, "doc_id").filter("text is not null")
+              .select("text", "toxic", F.xxhash64("doc_id").alias("place")).toPandas().sort_values(["place", "text"]))
     texts, toxic = sample.text.tolist(), sample.toxic.to_numpy()
     return calibrated(fit([t for i, t in enumerate(texts) if i % 4], toxic[np.arange(len(toxic)) % 4 > 0]), texts[::4], toxic[::4])
 
@@ -190,6 +197,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model that learnt from four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = train(docs.filter(~held_out), read_table(spark, folder, "labels"))
+    model = train(docs, read_table(spark, folder, "labels").filter(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

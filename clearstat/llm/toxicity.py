@@ -132,19 +132,20 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 2, rate: float = 0.0
     bias = np.zeros(2, np.float32)
     squares = np.full(1 << BUCKETS_LOG2, 1e-8, np.float32)
     use = np.ones(len(rows), bool)
+    batch = int(np.clip(len(rows) // 100, 16, 2048))  # small samples get as many steps
 
     def sweep(update: bool, chosen: np.ndarray) -> np.ndarray:
         nonlocal out, bias
         result = np.zeros(len(chosen), np.float32)
-        for start in range(0, len(chosen), 2048):
-            pick = chosen[start:start + 2048]
+        for start in range(0, len(chosen), batch):
+            pick = chosen[start:start + batch]
             sizes = ends[pick] - begins[pick]
             first = np.cumsum(sizes) - sizes
             flat = buckets[np.repeat(begins[pick] - first, sizes) + np.arange(sizes.sum())]
             mean = np.add.reduceat(vectors[flat], first) / sizes[:, None]
             scores = mean @ out + bias
             p = 1 / (1 + np.exp(np.clip(scores[:, 0] - scores[:, 1], -30, 30)))
-            result[start:start + 2048] = p
+            result[start:start + batch] = p
             if update:
                 error = (p - target[pick]) * np.where(target[pick] > 0, weight, 1)
                 gradient = np.stack([-error, error], 1)

@@ -168,19 +168,18 @@ def boosted_early_stop(train: DataFrame, valid: DataFrame, features, max_rounds:
 
 
 def ensemble_growth(spark: SparkSession, train: DataFrame, features, start: int = 5, min_gain: float = 0.01,
-                    budget_seconds: float = 600.0, max_doublings: int = 6, k: int = 2, **params) -> DataFrame:
+                    budget_seconds: float = 600.0, k: int = 2, **params) -> DataFrame:
     """Double the tree count while cross-validated skill gains at least ``min_gain`` (relative)
     and time remains. Returns the history; the best row is flagged (not merely the last)."""
     data = vectorised(group_folds(train, k), features, keep=["fold"])
     history = []
     began = time.time()
     trees, previous = start, None
-    stop = "max_doublings"
-    for _ in range(max_doublings + 1):
+    while True:
         t0 = time.time()
         skill = cv_score(data, features, "forest", {**params, "numTrees": trees})["skill"]
         history.append([trees, skill, time.time() - t0])
-        if previous is not None and (skill is None or previous is None or skill < previous * (1 + min_gain)):
+        if previous is not None and (skill is None or skill < previous + min_gain * abs(previous)):
             stop = "gain_below_threshold"
             break
         if time.time() - began > budget_seconds:

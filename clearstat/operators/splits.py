@@ -1,8 +1,8 @@
 """Group-aware splits and cross-validation folds, computed without a global sort.
 
 Every unit (an incident) gets a pseudo-random number from a seeded hash of its key, so the
-assignment depends only on the set of units and the seed, never on row order, repeats or
-partitioning. Exact quotas and round-robin folds need each unit's position in a global
+assignment depends only on the units and the seed, never on row order, repeats or
+partitioning. Shares are ranges of that number. Round-robin folds need each unit's position in a global
 order; that order is split into many cells (for instance hash buckets, or group size and
 hash bucket), the cells are counted (a small table), cumulative offsets are computed over
 the counts, and each unit's position is its cell offset plus its rank inside the cell. Each
@@ -47,30 +47,26 @@ def ordered_positions(df: DataFrame, cells: list[tuple[Column, bool]], within: l
             .drop("_off", *cell_cols))
 
 
-def quota_split(units: DataFrame, key: str, shares: list[tuple[str, float]], seed: int = 1,
-                cells: int = 1024) -> DataFrame:
-    """Assign each unit one label so that label i takes round(share_i x remaining) of the
-    units left after the earlier labels; the last label takes the rest.
+def share_split(units: DataFrame, key: str, shares: list[tuple[str, float]], seed: int = 1) -> DataFrame:
+    """Label each unit by where its hash falls, so that no other unit can change its label.
 
-    ``shares`` lists (label, share of the remaining units), e.g. [('holdout', 0.15),
-    ('eval', 0.17), ('train', 1.0)].
+    ``shares`` lists (label, share of what earlier labels leave), e.g. [('holdout', 0.15),
+    ('eval', 0.17), ('train', 1.0)]. So that tiny sets fill both ends, the unit with the least hash
+    always gets the first label and the one with the greatest the last; with more than a few
+    dozen units their hashes fall there anyway.
     """
     u = unit_hash(F.col(key), seed)
-    df = units.withColumn("_u", u)
-    pos = ordered_positions(df, [(F.floor(F.col("_u") * cells).cast("int"), True)], [F.col("_u"), F.col(key)])
-    label = None
-    start = F.lit(0).cast("double")
-    remaining = F.col("_n").cast("double")
-    for i, (name, share) in enumerate(shares):
-        if i == len(shares) - 1:
-            label = label.otherwise(F.lit(name)) if label is not None else F.lit(name)
-            break
-        take = F.round(remaining * share)
-        cond = F.col("_pos") < start + take
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-        start = start + take
-        remaining = remaining - take
-    return pos.withColumn("split", label).drop("_u", "_pos", "_n")
+    least, most = units.agg(F.min(u), F.max(u)).first()
+    label, left, bound = None, 1.0, 0.0
+    for name, share in shares[:-1]:
+        bound += left * share
+        left *= 1 - share
+        inside = u < bound
+        if label is None:
+            label = F.when(u == F.lit(most), F.lit(shares[-1][0])).when(inside | (u == F.lit(least)), F.lit(name))
+        else:
+            label = label.when(inside, F.lit(name))
+    return units.withColumn("split", label.otherwise(F.lit(shares[-1][0])))
 
 
 def round_robin_folds(units: DataFrame, key: str, k: int, seed: int = 1, size_col: str | None = None,

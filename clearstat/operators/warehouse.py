@@ -3,8 +3,8 @@
 Offenses and arrestees are cut to homicides; dependent rows are pruned with semi-joins in
 dependency order (victims by incident, bridges and weapon/suspect-using details by offense,
 relationships by surviving victim); the code tables are settled as a truncate-and-reload
-loader leaves them. Each table is written partitioned by data_year with dynamic partition
-overwrite, so rerunning or restarting a load replaces its partitions instead of appending.
+loader leaves them. Each table is written partitioned by data_year and replaces the whole table
+that an earlier load left, years that are no longer delivered included.
 """
 
 from __future__ import annotations
@@ -48,17 +48,17 @@ def write_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str
         path = os.path.join(root, name)
         writer = df.write.mode("overwrite")
         if "data_year" in df.columns:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("data_year")
+            writer = writer.option("partitionOverwriteMode", "static").partitionBy("data_year")
         writer.parquet(path)
         paths[name] = path
     return paths
 
 
-def load_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """(table_name, data_year, row_count) read back from the written tables."""
+def load_report(spark: SparkSession, paths: dict[str, str], tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, data_year, row_count) read back from the written tables, empty ones included."""
     parts = []
     for name, path in paths.items():
-        df = spark.read.parquet(path)
+        df = spark.read.schema(tables[name].schema).parquet(path)
         year = F.col("data_year").cast("int") if "data_year" in df.columns else F.lit(None).cast("int")
         parts.append(df.groupBy(year.alias("data_year")).agg(F.count("*").alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "data_year", "row_count"))

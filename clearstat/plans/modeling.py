@@ -34,7 +34,7 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_holdout(rows: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
-    """Split pairs by a quota split of their incidents (seed 1)."""
+    """Split pairs by their incidents (seed 1)."""
     incidents = rows.select(fs.GROUP).distinct()
     parts = holdout_split(incidents, test_share=test_share).select(fs.GROUP, "split")
     tagged = rows.join(parts, fs.GROUP)
@@ -153,7 +153,7 @@ def boosted_early_stopping(spark: SparkSession, folder: str, max_rounds: int = 1
     """Boosted trees stopped after ``patience`` rounds without better validation log loss."""
     rows = model_rows(spark, folder)
     incidents = rows.select(fs.GROUP).distinct()
-    parts = splits.quota_split(incidents, fs.GROUP, [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)], seed=1)
+    parts = splits.share_split(incidents, fs.GROUP, [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)], seed=1)
     tagged = rows.join(parts, fs.GROUP)
     train, valid, hold = (tagged.filter(F.col("split") == s) for s in ("train", "eval", "holdout"))
     model, curve, inspected, best = search.boosted_early_stop(train, valid, list(fs.FULL), max_rounds, patience,
@@ -200,7 +200,7 @@ def boosted_model_search(spark: SparkSession, folder: str, max_rounds: int = 40,
     """Boosted-tree settings chosen by early-stopped validation log loss, calibrated, scored."""
     rows = model_rows(spark, folder)
     incidents = rows.select(fs.GROUP).distinct()
-    parts = splits.quota_split(incidents, fs.GROUP, [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)], seed=1)
+    parts = splits.share_split(incidents, fs.GROUP, [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)], seed=1)
     tagged = rows.join(parts, fs.GROUP)
     train, valid, hold = (tagged.filter(F.col("split") == s).drop("split") for s in ("train", "eval", "holdout"))
     from concurrent.futures import ThreadPoolExecutor
@@ -339,7 +339,7 @@ def feature_pruning_search(spark: SparkSession, folder: str, repeats: int = 10)
     Selection uses the evaluation part only, never the final holdout."""
     rows = model_rows(spark, folder)
     incidents = rows.select(fs.GROUP).distinct()
-    parts = splits.quota_split(incidents, fs.GROUP, [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)], seed=1)
+    parts = splits.share_split(incidents, fs.GROUP, [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)], seed=1)
     tagged = rows.join(parts, fs.GROUP)
     train, valid = tagged.filter(F.col("split") == "train").drop("split"), tagged.filter(F.col("split") == "eval").drop("split").cache()
     features = list(fs.FULL)

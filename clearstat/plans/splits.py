@@ -25,18 +25,18 @@ def labelled_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_split(units: DataFrame, key: str = "incident_id", test_share: float = 0.2,
                   seed: int = HOLDOUT_SEED) -> DataFrame:
-    return splits.quota_split(units, key, [("holdout", test_share), ("train", 1.0)], seed)
+    return splits.share_split(units, key, [("holdout", test_share), ("train", 1.0)], seed)
 
 
 def incident_group_split(spark: SparkSession, folder: str) -> DataFrame:
-    """About a fifth of homicide incidents held out (exactly round(0.2 n)), incidents whole."""
+    """About a fifth of homicide incidents held out by their hash, incidents whole."""
     return holdout_split(homicide_incidents(spark, folder)).select("incident_id", "split")
 
 
 def three_way_group_split(spark: SparkSession, folder: str) -> DataFrame:
     """15% holdout, 17% of the rest for evaluation, the remainder for training."""
     units = homicide_incidents(spark, folder)
-    return splits.quota_split(units, "incident_id", [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)],
+    return splits.share_split(units, "incident_id", [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)],
                               seed=HOLDOUT_SEED).select("incident_id", "split")
 
 

@@ -14,8 +14,8 @@ def warehouse_load(spark: SparkSession, folder: str, out_root: str | None = None
     """Load the raw tables into a homicide-scoped warehouse and report rows per table and year."""
     t = Tables(spark, folder)
     root = out_root or scratch_path(spark, "warehouse")
-    paths = warehouse.write_warehouse(spark, warehouse.scoped_tables(t), root)
-    return warehouse.load_report(spark, paths)
+    tables = warehouse.scoped_tables(t)
+    return warehouse.load_report(spark, warehouse.write_warehouse(spark, tables, root), tables)
 
 
 def _warehouse_sql() -> str:

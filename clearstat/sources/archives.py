@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from .batches import BATCH_FILES, EMPTY_MARK, _restore_empty_text
 from .schemas import SCHEMAS
 
-ARCHIVE_PATH_PATTERN = r"/([A-Z]{2})/[A-Z]{2}-([0-9]{4})\.zip$"
+ARCHIVE_PATH_PATTERN = r"/([A-Z]{2})/[A-Z]{2}-([0-9]{4})\.(?i:zip)$"
 LINES_SCHEMA = "archive string, member string, line_no long, line string"
 LINES_PER_BATCH = 10_000
 

@@ -85,15 +85,15 @@ def read_filtered_batches(spark: SparkSession, root: str, table: str, pattern: s
                           schema: T.StructType | None = None) -> DataFrame:
     """Keep only raw lines matching ``pattern`` (case-insensitive) before parsing them.
 
-    Lines are read as text, filtered, then parsed with the declared schema; header lines do
-    not parse as typed rows and are dropped with the other non-matching lines.
+    Lines are read as text, filtered, then parsed with the declared schema. Header lines, known by
+    the name of the first column, are dropped; any other line that does not parse fails the read.
     """
     schema = schema or SCHEMAS[table]
     lines = spark.read.text(batch_paths(root, table, states, years)).select("value", "_metadata.file_path")
-    kept = lines.filter(F.col("value").rlike("(?i)" + pattern))
+    header = F.lower(F.trim(F.split("value", ",")[0], F.lit('" \ufeff'))) == schema.fields[0].name.lower()
+    kept = lines.filter(F.col("value").rlike("(?i)" + pattern) & ~header)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    options = {"mode": "PERMISSIVE", "escape": '"', "emptyValue": EMPTY_MARK}
+    options = {"mode": "FAILFAST", "escape": '"', "emptyValue": EMPTY_MARK}
     parsed = kept.select(F.from_csv("value", ddl, options).alias("_r"), "file_path")
     rows = _restore_empty_text(parsed.select("_r.*", "file_path"), schema)
-    first = schema.fields[0].name
-    return _with_batch(rows.filter(F.col(first).isNotNull()), F.col("file_path")).drop("file_path")
+    return _with_batch(rows, F.col("file_path")).drop("file_path")

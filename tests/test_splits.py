@@ -1,4 +1,4 @@
-"""Splits and folds: incident-whole, complete, exact quotas, balanced, order-independent."""
+"""Splits and folds: incident-whole, complete, stable shares, balanced, order-independent."""
 
 import pandas as pd
 import pytest
@@ -13,19 +13,27 @@ def units(spark):
     return spark.range(0, 5003).select(F.col("id").alias("incident_id"))
 
 
-def test_quota_split_is_exact_and_stable(spark, units):
-    a = splits.quota_split(units, "incident_id", [("holdout", 0.2), ("train", 1.0)], seed=1).toPandas()
+def test_share_split_is_stable(spark, units):
+    a = splits.share_split(units, "incident_id", [("holdout", 0.2), ("train", 1.0)], seed=1).toPandas()
     assert len(a) == 5003 and a.incident_id.is_unique
-    assert (a.split == "holdout").sum() == round(0.2 * 5003)
+    assert abs((a.split == "holdout").mean() - 0.2) < 0.02
     shuffled = units.union(units).distinct().repartition(7)
-    b = splits.quota_split(shuffled, "incident_id", [("holdout", 0.2), ("train", 1.0)], seed=1).toPandas()
+    b = splits.share_split(shuffled, "incident_id", [("holdout", 0.2), ("train", 1.0)], seed=1).toPandas()
     merged = a.merge(b, on="incident_id")
     assert (merged.split_x == merged.split_y).all()
 
 
+def test_more_units_move_no_earlier_one(spark):
+    shares = [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)]
+    small, large = (splits.share_split(spark.range(n).withColumnRenamed("id", "incident_id"), "incident_id", shares).toPandas().set_index("incident_id").split
+                    for n in (15000, 20000))
+    assert (small == large[:15000].reindex(small.index)).all()
+    assert (large.value_counts(normalize=True) - pd.Series({"train": 0.7055, "eval": 0.1445, "holdout": 0.15})).abs().max() < 0.01
+
+
 def test_small_split_has_both_sides(spark):
     tiny = spark.range(0, 10).select(F.col("id").alias("incident_id"))
-    out = splits.quota_split(tiny, "incident_id", [("holdout", 0.2), ("train", 1.0)]).toPandas()
+    out = splits.share_split(tiny, "incident_id", [("holdout", 0.2), ("train", 1.0)]).toPandas()
     assert set(out.split) == {"holdout", "train"}
 
 

@@ -24,7 +24,7 @@ END_TYPE = OWN_TYPES + ENDINGS
 TYPES = END_TYPE + 1
 CLASSES = 32
 SWEEPS = 6
-FREQUENT_WORDS = 1 << 19  # counts sent to every task; others are joined
+FREQUENT_WORDS = 1 << 18  # counts sent to every task; others are joined
 COUNTED_AT_ONCE = 4 << 20
 
 NOT_SPACE = np.ones(256, bool)
@@ -130,9 +130,9 @@ def train_and_score(spark: SparkSession, docs: DataFrame, training: str = "train
     counts = materialize(spark, learnt.select("text").mapInArrow(_count_words, "word long, ending short, n long")
                          .groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
     ends = learnt.count()
-    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
     tokens, vocabulary = int(by_ending.n.sum()) + ends, int(by_ending.words.sum()) + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "ending", "n").toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "ending", "n").toArrow().to_pandas()
     own = top.head(OWN_TYPES).sort_values("word")
     own_words = own.word.to_numpy()
     top = top.sort_values("word")
@@ -147,7 +147,7 @@ def train_and_score(spark: SparkSession, docs: DataFrame, training: str = "train
         cells = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(table[cells])], ["cell", "n"])
 
-    cells = learnt.select("text").mapInArrow(neighbours, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = learnt.select("text").mapInArrow(neighbours, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     pairs = np.zeros(TYPES * TYPES)
     pairs[cells.cell.to_numpy()] = cells.n.to_numpy()
     pairs = pairs.reshape(TYPES, TYPES)

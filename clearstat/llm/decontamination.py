@@ -67,7 +67,7 @@ def _bitmaps(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             slots = np.unique(np.concatenate([pairs, _slots(terms[alone]) + (1 << MAP_BITS)]))
             yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32())], ["slot"])
 
-    slots = rows.mapInArrow(run, "slot int").distinct().toPandas().slot.to_numpy()
+    slots = rows.mapInArrow(run, "slot int").distinct().toArrow().to_pandas().slot.to_numpy()
     both = np.zeros(2 << MAP_BITS, bool)
     both[slots] = True
     return np.packbits(both[:1 << MAP_BITS]), np.packbits(both[1 << MAP_BITS:])

@@ -160,10 +160,10 @@ def _local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndar
 
 def _sharded(spark: SparkSession, distinct: DataFrame) -> DataFrame:
     """Add the ``shards`` of each vector, by similarity to centres sampled from its group."""
-    groups = distinct.groupBy("kind").agg(F.count("*").alias("size")).toPandas()
+    groups = distinct.groupBy("kind").agg(F.count("*").alias("size")).toArrow().to_pandas()
     scale = max(SHARD_VECTORS, groups["size"].sum() / MOST_CENTRES) if len(groups) else SHARD_VECTORS
     share = F.least(F.lit(1.0), F.lit(4.0 / scale))  # a few candidates for each centre
-    drawn = distinct.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select("kind", "id", "embedding").toPandas()
+    drawn = distinct.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select("kind", "id", "embedding").toArrow().to_pandas()
     centres, first = {}, 0
     for kind, size in sorted(zip(groups.kind, groups["size"])):
         own = drawn[drawn.kind == kind].sort_values("id").embedding.tolist()[:max(1, round(size / scale))]

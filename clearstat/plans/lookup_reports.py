@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.lookups import settled_lookups
+from ..functions.lookups import settled_lookups, state_rank
 from ..functions.text import strip_ws
 from ..sources.parquet import Tables
 from .oracle_common import STATE_LIST
@@ -32,6 +32,28 @@ WHERE lookup_name IN ('relationship', 'prop_desc_type', 'offense_type') AND batc
 """
 
 
+def lookup_refresh_order(spark: SparkSession, folder: str, lookup: str = "weapon_type") -> DataFrame:
+    """One code table after loading the newest year first, with the batch its rows came from.
+
+    Each batch that holds the table replaces all of it, so the last one loaded leaves no ids of others.
+    """
+    rank = state_rank(F.col("batch_state"))
+    rows = (Tables(spark, folder).code_lookups.filter((F.col("lookup_name") == lookup) & F.col("batch_year").isNotNull() & (rank > 0))
+            .withColumn("_order", F.struct(-F.col("batch_year"), rank)))
+    last = rows.agg(F.max("_order").alias("_order"))
+    return (rows.join(F.broadcast(last), "_order", "left_semi")
+            .select("code_id", "code", "name", "description", "batch_state", "batch_year"))
+
+
+LOOKUP_REFRESH_ORDER_SQL = f"""
+SELECT code_id, code, name, description, batch_state, batch_year FROM code_lookups
+WHERE lookup_name = 'weapon_type' AND (batch_state, batch_year) = (
+  SELECT (batch_state, batch_year) FROM code_lookups
+  WHERE lookup_name = 'weapon_type' AND batch_year IS NOT NULL AND list_position({STATE_LIST}, batch_state) > 0
+  ORDER BY batch_year, list_position({STATE_LIST}, batch_state) DESC LIMIT 1)
+"""
+
+
 def lookup_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup ids whose trimmed name differs between delivered batches."""
     rows = (Tables(spark, folder).code_lookups

@@ -30,9 +30,10 @@ def _names_per_incident(offense_details: DataFrame, hom: DataFrame, code_lookups
 
 
 def _one_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Deterministically keep one row per key: the smallest (order..., rest...) struct."""
+    """Deterministically keep one row per key: the smallest (order..., rest...), nulls last."""
     rest = [c for c in df.columns if c not in key and c not in order]
-    best = df.groupBy(*key).agg(F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_b"))
+    ranked = [part for c in order + rest for part in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+    best = df.groupBy(*key).agg(F.min(F.struct(*ranked)).alias("_b"))
     return best.select(*key, *[F.col("_b")[c].alias(c) for c in order + rest])
 
 

@@ -27,7 +27,7 @@ def offense_count_stream(spark: SparkSession, source_dir: str, files_per_batch:
 
 
 def run_offense_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_path: str,
-                       files_per_batch: int | None = 1) -> None:
+                       files_per_batch: int | None = None) -> None:
     """Process every file available now (resuming from the checkpoint), then stop."""
 
     def write_counts(batch: DataFrame, _epoch: int) -> None:

@@ -25,3 +25,9 @@ def test_model_table_matches_checked_queries(spark, which, request):
         got = table.select("incident_id", *cols).distinct()
         assert got.exceptAll(expected.join(got.select("incident_id").distinct(), "incident_id", "left_semi")).count() == 0
     table.unpersist()
+
+
+def test_repeated_row_with_a_value_beats_one_without(spark):
+    rows = spark.createDataFrame([(1, 5, None, 30), (1, 5, "F", None), (2, None, None, 7)], "id int, seq int, sex string, age int")
+    kept = extract._one_per_key(rows, ["id"], ["seq"])
+    assert sorted(map(tuple, kept.collect())) == [(1, 5, "F", None), (2, None, None, 7)]

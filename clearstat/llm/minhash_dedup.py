@@ -129,7 +129,7 @@ def _verify(threshold: float):
 
 
 def _compare_blocks(threshold: float):
-    """Links between texts of one sketch that are in different classes, as few as join them."""
+    """Pairs of classes that similar texts of one sketch link, as few as join them."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, classes, block = (table.column(c).to_numpy() for c in ("doc_id", "class_id", "block"))
@@ -154,7 +154,7 @@ def _compare_blocks(threshold: float):
                 a, b = find(int(classes[x])), find(int(classes[y]))
                 if a != b and aligned_similarity(texts[x], texts[y], threshold) >= threshold:
                     parent[a] = b
-                    found.append((ids[x], ids[y]))
+                    found.append((classes[x], classes[y]))
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
     return run
@@ -196,9 +196,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = SIM
                .select("sketch", "doc_id", "class_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     texts_of = sequences.join(distinct, "doc_id")
     more = (blocked.join(texts_of, "doc_id").groupBy("sketch", "low", "high").applyInArrow(_compare_blocks(threshold), "a long, b long"))
-    merged = connected_components(spark, links.unionAll(materialize(spark, more, "near-links")))
-    return (texts.select("doc_id").join(merged.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
+    # What the blocks found links whole classes, which are far fewer than the texts.
+    merged = connected_components(spark, more).select(F.col("id").alias("class_id"), "component")
+    return (texts.select("doc_id").join(classes.withColumnRenamed("component", "class_id"), "doc_id", "left")
+            .withColumn("class_id", F.coalesce("class_id", "doc_id")).join(merged, "class_id", "left")
+            .select("doc_id", F.coalesce("component", "class_id").alias("class_id")))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

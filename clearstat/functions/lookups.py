@@ -76,6 +76,15 @@ def decode(df: DataFrame, code_lookups: DataFrame, lookup_name: str, id_col: str
     return df.join(lk, cond, how).drop("_lk_year", "_lk_id")
 
 
+def decode_one(df: DataFrame, code_lookups: DataFrame, lookup_name: str, id_col: str, name_as: str,
+               year_col: str = "data_year") -> DataFrame:
+    """Add the name of ``id_col``, the smallest if its year's copy has several, so that no row multiplies."""
+    names = (yearly_lookup(code_lookups, lookup_name).groupBy("batch_year", "code_id").agg(F.min("name").alias(name_as))
+             .withColumnsRenamed({"batch_year": "_lk_year", "code_id": "_lk_id"}))
+    cond = (F.col(year_col) == F.col("_lk_year")) & (F.col(id_col) == F.col("_lk_id"))
+    return df.join(F.broadcast(names), cond, "left").drop("_lk_year", "_lk_id")
+
+
 def decode_canonical(df: DataFrame, code_lookups: DataFrame, lookup_name: str, id_col: str,
                      name_as: str, code_as: str | None = None) -> DataFrame:
     lk = canonical_lookup(code_lookups, lookup_name)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import inspect
 
-from . import (agency_features, documented, fixed_score, lookup_reports, modeling, outcomes, people, quality, rollups,
+from . import (agency_features, cases, documented, fixed_score, lookup_reports, modeling, outcomes, people, quality, rollups,
                scenarios, scoring, splits, warehouse)
 
 # Functions of (spark, folder) that build inputs shared by several queries, not queries.
 BUILDING_BLOCKS = {"homicide_incidents", "labelled_incidents", "incident_rows", "model_rows", "scored_incidents"}
 
-MODULES = (outcomes, people, documented, lookup_reports, quality, rollups, agency_features, scenarios, fixed_score,
+MODULES = (outcomes, cases, people, documented, lookup_reports, quality, rollups, agency_features, scenarios, fixed_score,
            splits, warehouse, modeling, scoring)
 
 

@@ -19,6 +19,8 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):

@@ -270,33 +270,16 @@ NUMERIC_PD = ("num_of_victims", "num_of_killers", "incident_hour", "population")
 CATEGORICAL_PD = ("sex_code", "victim_type_name", "criminal_act_name", "state_abbr")
 
 
-def _pd_numeric(model, rows, features) -> DataFrame:
-    out = None
-    for f in features:
-        curve = explain.partial_dependence(model, rows, f, explain.numeric_grid(rows, f), "double")
-        out = curve if out is None else out.unionByName(curve)
-    return out
-
-
-def _pd_categorical(model, rows, features) -> DataFrame:
-    out = None
-    for f in features:
-        levels = explain.categorical_levels(rows, f)
-        curve = explain.partial_dependence(model, rows, f, levels, "string")
-        out = curve if out is None else out.unionByName(curve)
-    return out
-
-
 def partial_dependence_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Mean predicted unresolved chance with a numeric feature forced to each grid value."""
     model, _train, holdout = _holdout_model(spark, folder)
-    return _pd_numeric(model, holdout, NUMERIC_PD)
+    return explain.partial_dependence(model, holdout, explain.numeric_grids(holdout, list(NUMERIC_PD)))
 
 
 def partial_dependence_categorical(spark: SparkSession, folder: str) -> DataFrame:
     """Mean predicted unresolved chance with a categorical feature forced to each level."""
     model, _train, holdout = _holdout_model(spark, folder)
-    return _pd_categorical(model, holdout, CATEGORICAL_PD)
+    return explain.partial_dependence(model, holdout, explain.categorical_grids(holdout, list(CATEGORICAL_PD)))
 
 
 def extremes(curves: DataFrame) -> DataFrame:
@@ -309,10 +292,11 @@ def extremes(curves: DataFrame) -> DataFrame:
 
 
 def dependence_extremes(spark: SparkSession, folder: str) -> DataFrame:
-    """Highest- and lowest-prediction grid values of each partial dependence curve."""
+    """Highest- and lowest-prediction grid values of the partial dependence curve of every feature."""
     model, _train, holdout = _holdout_model(spark, folder)
-    curves = _pd_numeric(model, holdout, NUMERIC_PD).unionByName(_pd_categorical(model, holdout, CATEGORICAL_PD))
-    return extremes(curves)
+    numeric, categorical = fs.split_by_type(holdout, fs.FULL)
+    grids = explain.numeric_grids(holdout, numeric) | explain.categorical_grids(holdout, categorical)
+    return extremes(explain.partial_dependence(model, holdout, grids))
 
 
 def split_count_importance(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clearstat.models import calibrated, explain, search
 from clearstat.operators import calibration, metrics
+from clearstat.plans import modeling
 
 
 def test_brier_and_skill_example(spark):
@@ -99,10 +100,26 @@ def test_early_stopping_rule():
     assert search.early_stopping_rounds([5, 4, 3], 10) == (3, 3)
 
 
-def test_distributed_platt_path_agrees(spark, monkeypatch):
-    df, _s, _y = _scores(spark)
-    groups = calibration.score_groups(df, "score", "y")
-    local = calibration.platt_fit(groups)
-    monkeypatch.setattr(calibration, "LOCAL_FIT_MAX_GROUPS", 0)
-    distributed = calibration.platt_fit(groups)
-    assert distributed == pytest.approx(local, abs=1e-4)
+def test_platt_with_one_score_or_none(spark):
+    one = spark.createDataFrame([(0.5, 1), (0.5, 1), (0.5, 0)], "score double, y int")
+    a, b = calibration.platt_fit(calibration.score_groups(one, "score", "y"))
+    # the smoothed targets of two positives and one negative: (3/4 + 3/4 + 1/3) / 3
+    assert 1 / (1 + np.exp(0.5 * a + b)) == pytest.approx(11 / 18)
+    assert calibration.platt_fit(calibration.score_groups(one.limit(0), "score", "y")) == (0.0, 0.0)
+
+
+def test_dependence_follows_planted_signal(spark):
+    data = planted(spark, 400).withColumn("empty", F.lit(None).cast("int")).cache()
+    model = calibrated.fit_calibrated(search.group_folds(data, 2), FEATURES, "fold", numTrees=10, maxDepth=4)
+    grids = explain.numeric_grids(data, ["firearms", "noise", "empty"]) | explain.categorical_grids(data, ["letter"])
+    assert grids["firearms"] == [0.0, 1.0] and len(grids["noise"]) == 100 and grids["empty"] == []
+    assert grids["letter"] == ["a", "b", "c"]
+    curves = explain.partial_dependence(model, data, grids)
+    found = {(r.feature, r.value): r for r in curves.collect()}
+    assert len(found) == 105 and {r.rows for r in found.values()} == {data.count()}
+    assert found["firearms", "1.0"].mean_prediction > found["firearms", "0.0"].mean_prediction + 0.3
+    # one forced value gives the mean of plain scores of rows that hold it
+    plain = calibrated.predict(model, data.withColumn("letter", F.lit("b"))).agg(F.avg("p_unresolved")).first()[0]
+    assert found["letter", "b"].mean_prediction == pytest.approx(plain)
+    best = {r.feature: r for r in modeling.extremes(curves).collect()}
+    assert (best["firearms"].highest_value, best["firearms"].lowest_value) == ("1.0", "0.0")

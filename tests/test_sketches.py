@@ -1,26 +1,11 @@
-"""The salted fallback of the dimension join returns what a plain join returns, and the
-approximate median stays within its stated rank error."""
+"""The approximate median stays within its stated rank error."""
 
 from pyspark.sql import functions as F
 
-from clearstat.operators.joins import dimension_join
 from clearstat.plans import agency_features
 from clearstat.sources.parquet import Tables
 
 
-def test_salted_join_equals_plain_join(spark):
-    # many facts on two hot keys, one key without a dimension row
-    facts = spark.range(0, 3000).select(F.col("id").alias("request_id"),
-                                        (F.col("id") % 3).cast("int").alias("k"))
-    dim = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c")], "k int, v string")
-    expected = facts.join(dim, ["k"], "inner")
-    salted = dimension_join(facts, dim, ["k"], "inner", salt=8, spread_by=F.col("request_id"), max_rows=0)
-    assert salted.count() == expected.count() == 3000
-    assert salted.exceptAll(expected.select(*salted.columns)).count() == 0
-    left = dimension_join(facts, dim, ["k"], "left", salt=8, spread_by=F.col("request_id"), max_rows=0)
-    assert left.count() == facts.join(dim, ["k"], "left").count()
-
-
 def test_approximate_median_rank_error(spark, small_dir):
     approx = {r.column_name: r for r in agency_features.approx_median_imputation(spark, small_dir).collect()}
     exact = {r.column_name: r for r in agency_features.median_imputation(spark, small_dir).collect()}

@@ -52,13 +52,14 @@ def homicide_case_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _entries_sql(table: str, alias: str, fields: str, *lookups: tuple[str, str, str]) -> str:
-    names = "".join(f", (SELECT min(name) FROM lk WHERE lookup_name = '{lookup}' AND batch_year = r.data_year"
-                    f" AND code_id = r.{id_col}) AS {name}" for name, lookup, id_col in lookups)
+    names = "".join(f", {name}_codes.name AS {name}" for name, _, _ in lookups)
+    joins = "".join(f" LEFT JOIN one_name {name}_codes ON {name}_codes.lookup_name = '{lookup}' AND {name}_codes.batch_year = r.data_year"
+                    f" AND {name}_codes.code_id = r.{id_col}" for name, lookup, id_col in lookups)
     order = ", ".join(f"{f} NULLS FIRST" for f in fields.split(", "))
     entry = ", ".join(f"{f} := {f}" for f in fields.split(", "))
     return f"""{alias} AS (
   SELECT incident_id, list(struct_pack({entry}) ORDER BY {order}) AS entries
-  FROM (SELECT DISTINCT incident_id, {fields} FROM (SELECT r.*{names} FROM {table} r WHERE incident_id IN (SELECT incident_id FROM ids)))
+  FROM (SELECT DISTINCT incident_id, {fields} FROM (SELECT r.*{names} FROM {table} r{joins} WHERE incident_id IN (SELECT incident_id FROM ids)))
   GROUP BY 1)"""
 
 
@@ -66,6 +67,7 @@ _AGE, _ETHNICITY = ("age", "age", "age_id"), ("ethnicity", "ethnicity", "ethnici
 
 HOMICIDE_CASE_FILES_SQL = f"""
 WITH {YEARLY_LOOKUP},
+one_name AS MATERIALIZED (SELECT lookup_name, batch_year, code_id, min(name) AS name FROM lk GROUP BY 1, 2, 3),
 ids AS (SELECT DISTINCT incident_id FROM offenses WHERE {norm('offense_code')} = '09A'),
 {_entries_sql('incidents', 'c', 'data_year, clearance, cleared_except_date', ('clearance', 'cleared_except', 'cleared_except_id'))},
 {_entries_sql('victims', 'v', 'victim_id, victim_type, age, sex_code, ethnicity', ('victim_type', 'victim_type', 'victim_type_id'), _AGE, _ETHNICITY)},

@@ -1,20 +1,20 @@
 """Licences of texts, from the sentences they consist of.
 
-A text is divided into sentences, which are normalised to lower-case words. Those of known
-licences are replaced by identifiers and all others drop out, which leaves a short sequence that
+The ends of sentences and lines are marked in the lower-case text. Known licence sentences begin and
+end at such marks, and between their words may stand anything but letters and digits. They are replaced by identifiers and all others drop out, which leaves a short sequence that
 is matched against the sequences of whole licences and licence notices. All of it is column
 expressions; the sentence and rule tables are parameters.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .blocks import read_table
 
-# Identifier of each known licence sentence.
+# Identifier of each known licence sentence. Three dots stand for one to twelve words.
 SENTENCES = {
     "Released under the MIT License.": "mit-notice",
     "Licensed under the MIT License.": "mit-notice",
@@ -23,76 +23,149 @@ SENTENCES = {
     " publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,"
     " subject to the following conditions:": "mit-grant",
     "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": "mit-notice-kept",
+    "Apache License Version 2.0, January 2004": "apache-2-title",
     "Licensed under the Apache License, Version 2.0.": "apache-2-notice",
     "Licensed under the Apache License, Version 2.0 (the \"License\");": "apache-2-header",
     "you may not use this file except in compliance with the License.": "apache-compliance",
-    "This work is licensed under the GNU General Public License, version 3.": "gpl-3-notice",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published"
-    " by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "gpl-3-or-later",
-    "Licensed under CC BY-NC 4.0.": "cc-by-nc-4-notice",
-    "Licensed under CC BY 4.0.": "cc-by-4-notice",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:": "bsd-grant",
     "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.": "bsd-source",
     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the"
     " documentation and/or other materials provided with the distribution.": "bsd-binary",
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this"
     " software without specific prior written permission.": "bsd-names",
+    "Neither the name of ... nor the names of its contributors may be used to endorse or promote products derived from this"
+    " software without specific prior written permission.": "bsd-names",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the"
+    " above copyright notice and this permission notice appear in all copies.": "isc-grant",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the"
+    " above copyright notice and this permission notice appear in all copies.": "isc-grant",
+    "Mozilla Public License Version 2.0": "mpl-2-title",
+    "Mozilla Public License, version 2.0": "mpl-2-title",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2-notice",
+    "This is free and unencumbered software released into the public domain.": "unlicense-grant",
+    "CC0 1.0 Universal": "cc0-title",
+    "Licensed under CC0 1.0.": "cc0-notice",
+    "To the extent possible under law, ... has waived all copyright and related or neighboring rights to ...": "cc0-notice",
     "All rights reserved.": "all-rights",
 }
 
+# GNU licences: name, version, and the date in the title of the whole text.
+GNU = {
+    "gpl-2": ("General Public License", "2", "June 1991"),
+    "gpl-3": ("General Public License", "3", "29 June 2007"),
+    "lgpl-2": ("Library General Public License", "2", "June 1991"),
+    "lgpl-2.1": ("Lesser General Public License", "2.1", "February 1999"),
+    "lgpl-3": ("Lesser General Public License", "3", "29 June 2007"),
+    "agpl-3": ("Affero General Public License", "3", "19 November 2007"),
+}
+# Their notices say "This program is free software", or name it; what follows that is the same in all.
+for _id, (_name, _version, _date) in GNU.items():
+    _terms = f"you can redistribute it and/or modify it under the terms of the GNU {_name}"
+    SENTENCES |= {
+        f"GNU {_name} Version {_version}, {_date}": f"{_id}-title",
+        f"{_terms} as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.": f"{_id}-or-later",
+        f"{_terms} as published by the Free Software Foundation, version {_version} of the License.": f"{_id}-notice",
+        f"{_terms} as published by the Free Software Foundation, version {_version}.": f"{_id}-notice",
+        f"{_terms} version {_version} as published by the Free Software Foundation.": f"{_id}-notice",
+        f"{_terms}, version {_version}, as published by the Free Software Foundation.": f"{_id}-notice",
+        f"This work is licensed under the GNU {_name}, version {_version}.": f"{_id}-notice",
+        f"Licensed under the GNU {_name}, version {_version}.": f"{_id}-notice",
+    }
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for _kind, _name in CREATIVE_COMMONS.items():
+    for _version, _area in ("4.0", "International"), ("3.0", "Unported"):
+        _id = f"cc-{_kind.lower()}-{_version[0]}-notice"
+        SENTENCES |= {
+            f"Licensed under CC {_kind} {_version}.": _id,
+            f"This work is licensed under CC {_kind} {_version}.": _id,
+            f"This work is licensed under a Creative Commons {_name} {_version} {_area} License.": _id,
+            f"This work is licensed under the Creative Commons {_name} {_version} {_area} License.": _id,
+            f"Creative Commons {_name} {_version} {_area} Public License": _id,
+        }
+
 # Licences and the sentences that stand for them, in order. A rule is tried before those below it.
 RULES = [
+    # The reservation is part of the usual copyright lines of these two.
+    ("BSD-3-Clause", ["all-rights", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-2-Clause", ["all-rights", "bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice-kept"]),
     ("MIT", ["mit-notice"]),
+    ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-2-header", "apache-compliance"]),
+    ("Apache-2.0", ["apache-2-title"]),
     ("Apache-2.0", ["apache-2-notice"]),
-    ("GPL-3.0-or-later", ["gpl-3-or-later"]),
-    ("GPL-3.0-only", ["gpl-3-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4-notice"]),
-    ("CC-BY-4.0", ["cc-by-4-notice"]),
+    ("MPL-2.0", ["mpl-2-title"]),
+    ("MPL-2.0", ["mpl-2-notice"]),
+]
+for _id, (_, _version, _) in GNU.items():
+    _name = f"{_id.split('-')[0].upper()}-{_version if '.' in _version else _version + '.0'}"
+    RULES += [
+        # A whole licence ends with the notice as a pattern, which grants nothing by itself.
+        (f"{_name}-only", [f"{_id}-title", f"{_id}-or-later"]),
+        (f"{_name}-only", [f"{_id}-title"]),
+        (f"{_name}-or-later", [f"{_id}-or-later"]),
+        (f"{_name}-only", [f"{_id}-notice"]),
+    ]
+RULES += [(f"CC-{kind}-{version}.0", [f"cc-{kind.lower()}-{version}-notice"]) for kind in CREATIVE_COMMONS for version in (4, 3)]
+RULES += [
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC0-1.0", ["cc0-notice"]),
+    ("Unlicense", ["unlicense-grant"]),
     ("all-rights-reserved", ["all-rights"]),
 ]
 
-SENTENCE_END = r"(?<=[.!?:;])\s+"
-LINE_OR_SENTENCE_END = r"\s*\n\s*|(?<=[.!?:;])\s+"
+END = r"[.!?:;]\s|[\n\r]"
+GAP = "[^a-z0-9]+"
 
 
-def normalized(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+def _words(sentence: str) -> list[str]:
+    return [f"[a-z0-9]+(?:{GAP}[a-z0-9]+){{0,11}}?" if w == "..." else w for w in re.findall(r"\.\.\.|[a-z0-9]+", sentence.lower())]
 
 
-def _plain(sentence: str) -> str:
-    return " ".join("".join(c if c.isascii() and c.isalnum() else " " for c in sentence.lower()).split())
+def _pattern(sentences: list[list[str]]) -> str:
+    """Any of the sentences, with any gaps between their words; common beginnings are tried once."""
+    following: dict[str, list[list[str]]] = {}
+    for first, *rest in filter(None, sentences):
+        following.setdefault(first, []).append(rest)
+    options = []
+    for first, rests in following.items():
+        more = f"{GAP}{_pattern(rests)}" if any(rests) else ""
+        options.append(first + (f"(?:{more})?" if more and [] in rests else more))
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
 
 
-def sentence_ids(text: Column, sentences: dict[str, str], ends: str) -> Column:
-    known = F.create_map(*chain.from_iterable((F.lit(_plain(s)), F.lit(i)) for s, i in {_plain(k): v for k, v in sentences.items()}.items()))
-    longest = max(map(len, sentences), default=0) * 2
-    # Only pieces that could be a known sentence are normalised.
-    pieces = F.filter(F.split(text, ends), lambda s: F.length(s) <= longest)
-    return F.filter(F.transform(pieces, lambda s: F.element_at(known, normalized(s))), lambda i: i.isNotNull())
+def sentence_ids(text: Column, sentences: dict[str, str]) -> Column:
+    """Identifiers of the known sentences in a text, in order."""
+    marked = F.concat(F.lit("|"), F.regexp_replace(F.lower(text), END, "|"), F.lit("|"))
+    groups: dict[str, list[list[str]]] = {}
+    for sentence, name in sentences.items():
+        groups.setdefault(name, []).append(_words(sentence))
+    found = F.regexp_extract_all(marked, F.lit(rf"\|[^a-z0-9|]*+({_pattern(sum(groups.values(), []))})(?=[^a-z0-9|]*+\|)"), F.lit(1))
+    # Few texts have any, so only what was found is compared with one identifier's sentences after another.
+    return F.transform(found, lambda s: F.coalesce(*(F.when(s.rlike(f"^{_pattern(group)}$"), F.lit(name)) for name, group in groups.items())))
 
 
 def scan_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: list = RULES) -> DataFrame:
     """``doc_id``, the known licence ``sentences`` of each row's text in order, and its ``licenses``.
 
-    Sentences may be wrapped over lines or share a line with others. A rule's sentences must follow
+    Sentences may be wrapped over lines, also as a comment, or share a line with others. A rule's sentences must follow
     each other with no other known one between them; what it has matched is not matched again by
     later rules, and licences are listed in the rules' order without repeats. Null and empty texts have none.
     Other columns are ignored, and repeated rows are scanned each.
     """
-    wrapped, lines = (sentence_ids(F.coalesce("text", F.lit("")), sentences, ends) for ends in (SENTENCE_END, LINE_OR_SENTENCE_END))
-    found = (docs.select("doc_id", wrapped.alias("wrapped"), lines.alias("lines"))
-             .select("doc_id", F.when(F.size("wrapped") > F.size("lines"), F.col("wrapped")).otherwise(F.col("lines")).alias("sentences")))
-    left, names = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|")), []
-    for k, (name, ids) in enumerate(rules):
-        rule = F.lit("|" + "||".join(ids) + "|")
-        found = found.withColumn("_left", left).withColumn(f"_rule{k}", F.when(F.contains("_left", rule), F.lit(name)))
-        left = F.replace("_left", rule, F.lit("/"))
-        names.append(f"_rule{k}")
-    return found.select("doc_id", "sentences", F.array_distinct(F.array_compact(F.array(*names))).alias("licenses"))
+    found = docs.select("doc_id", sentence_ids(F.coalesce("text", F.lit("")), sentences).alias("sentences"))
+    table = F.array(*(F.struct(F.lit("|" + "||".join(ids) + "|").alias("ids"), F.lit(name).alias("name")) for name, ids in rules))
+    start = F.struct(F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|")).alias("left"), F.array().cast("array<string>").alias("names"))
+    matched = F.aggregate(table, start, lambda state, rule: F.when(F.contains(state["left"], rule["ids"]), F.struct(
+        F.replace(state["left"], rule["ids"], F.lit("/")).alias("left"), F.array_append(state["names"], rule["name"]).alias("names"))).otherwise(state),
+        lambda state: F.array_distinct(state["names"]))
+    return found.select("doc_id", "sentences", F.when(F.size("sentences") > 0, matched).otherwise(F.array().cast("array<string>")).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

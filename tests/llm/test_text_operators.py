@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -99,6 +100,42 @@ def test_licences(spark):
     assert [got[i] for i in range(6)] == [["MIT"], ["BSD-3-Clause"], ["BSD-2-Clause"], [], [], []]
 
 
+GNU_NOTICE = ("{0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} as published by the Free Software"
+              " Foundation{3} either version {4} of the License, or (at your option) any later version.")
+MIT_GRANT = next(s for s, i in license_rules.SENTENCES.items() if i == "mit-grant")
+BSD = [s.replace("...", "Example Works Inc.") for s, i in license_rules.SENTENCES.items() if i.startswith("bsd")]
+
+# Usual licence texts under made-up copyright lines.
+STANDARD = [
+    ("MIT", ["MIT License", "", "Copyright (c) 2020 A. Name", MIT_GRANT, "",
+             "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."]),
+    ("BSD-3-Clause", ["Copyright (c) 2020, A. Name", "All rights reserved.", "", BSD[0], "", "1. " + BSD[1], "2. " + BSD[2], "3. " + BSD[4]]),
+    ("BSD-2-Clause", ["Copyright (c) 2020, A. Name", BSD[0], "* " + BSD[1], "* " + BSD[2]]),
+    ("Apache-2.0", ["Copyright 2020 A. Name", "", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
+                    " compliance with the License. You may obtain a copy of the License at"]),
+    ("ISC", ["Copyright (c) 2020 A. Name", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+             " granted, provided that the above copyright notice and this permission notice appear in all copies."]),
+    ("GPL-2.0-or-later", ["Copyright (C) 2020 A. Name", GNU_NOTICE.format("This program", ";", "General Public License", ";", "2")]),
+    ("GPL-3.0-or-later", ["Copyright (C) 2020 A. Name", GNU_NOTICE.format("This program", ":", "General Public License", ",", "3")]),
+    ("LGPL-2.1-or-later", [GNU_NOTICE.format("This library", ";", "Lesser General Public License", ";", "2.1")]),
+    ("LGPL-3.0-or-later", [GNU_NOTICE.format("Example", ":", "Lesser General Public License", ",", "3")]),
+    ("AGPL-3.0-or-later", [GNU_NOTICE.format("This program", ":", "Affero General Public License", ",", "3")]),
+    ("GPL-2.0-only", ["      GNU GENERAL PUBLIC LICENSE", "         Version 2, June 1991", "", "Preamble", GNU_NOTICE.format("This program", ";", "General Public License", ";", "2")]),
+    ("MPL-2.0", ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file,"]),
+    ("Unlicense", ["This is free and unencumbered software released into the public domain.", "", "Anyone is free to copy"]),
+    ("CC0-1.0", ["To the extent possible under law, A. Name has waived all copyright and related or neighboring rights to this work."]),
+    ("CC-BY-SA-4.0", ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. To view a copy"]),
+]
+
+
+@pytest.mark.parametrize("prefix", ["", " * "])
+def test_standard_licence_texts(spark, prefix):
+    texts = ["\n".join(prefix + line for part in parts for line in textwrap.wrap(part, 70) or [""]) for _, parts in STANDARD]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in license_rules.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == [[name] for name, _ in STANDARD]
+
+
 def test_language_model_base_score_and_gain(spark, monkeypatch):
     monkeypatch.setattr(class_lm, "FREQUENT_WORDS", 30)  # makes the join supply the other counts
     rng = np.random.default_rng(9)

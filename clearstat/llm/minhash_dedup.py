@@ -7,6 +7,10 @@ shingles in the same order, which makes sketches sensitive to edit similarity. T
 one are aligned: the longest common subsequence of their shingles, searched only within the band
 that the threshold leaves open, over the number of shingles in either.
 
+Short texts have too few shingles for that: one changed word can touch every sketch. They also get
+sketches of one shingle each, the least ones of the text under a single hash function, and so many
+that two similar texts cannot do without a common one.
+
 Texts with a common sketch are not all compared with each other. First one member is compared
 with the rest, which merges groups of copies at once. Only sketches whose members are then still
 in different classes are searched further, in blocks of bounded size, where texts that other
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 40
 SKETCH_SHINGLES = 6
+SHORT_SHINGLES = 12  # no near copy of a text with up to so many is missed
 BLOCK_TEXTS = 256  # texts of one sketch that a task compares with as many others
 
 
@@ -81,10 +87,16 @@ def order_minhash(values: np.ndarray, sketches: int = SKETCHES, size: int = SKET
     return out
 
 
+def single_shingles(values: np.ndarray, threshold: float) -> np.ndarray:
+    """The shingles of a short text, or of one that can be similar to a short text, of which any similar text shares one."""
+    common = ceil(len(values) * threshold - 1e-9)  # at least, with any similar text
+    return np.sort(values)[:len(values) - common + 1] if common <= SHORT_SHINGLES else values[:0]
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> float:
     """Common shingles in order over all shingles of both; exact from ``threshold`` on, else maybe too low."""
     total = len(a) + len(b)
-    band = total * (1 - threshold) / (1 + threshold)  # shingles that may be missing on either side
+    band = total * (1 - threshold) / (1 + threshold) + 1e-9  # shingles that may be missing on either side
     _, left, right = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(left - right) <= band
     steps = right[near][np.argsort(left[near])]
@@ -100,15 +112,18 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARI
     return common / (total - common)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in text_blocks(batches):
-        values, begins = shingles(data, offsets)
-        full = np.flatnonzero(np.diff(begins))
-        keys = [order_minhash(values[begins[i]:begins[i + 1]]) for i in full]
-        flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * SKETCHES, pa.int32()), pa.array(flat))
-        yield pa.RecordBatch.from_arrays([rows.column(n).take(pa.array(full)) for n in ("doc_id", "digest")] + [lists],
-                                         ["doc_id", "digest", "sketches"])
+def _sketch(threshold: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches):
+            values, begins = shingles(data, offsets)
+            full = np.flatnonzero(np.diff(begins))
+            texts = [values[begins[i]:begins[i + 1]] for i in full]
+            keys = [np.append(order_minhash(text), single_shingles(text, threshold)) for text in texts]
+            flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(flat))
+            yield pa.RecordBatch.from_arrays([rows.column(n).take(pa.array(full)) for n in ("doc_id", "digest")] + [lists],
+                                             ["doc_id", "digest", "sketches"])
+    return run
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +149,8 @@ def _compare_blocks(threshold: float):
         table = table.combine_chunks()
         ids, classes, block = (table.column(c).to_numpy() for c in ("doc_id", "class_id", "block"))
         sketch = table.column("sketch")[0].as_py()
-        own = np.stack([row.values.to_numpy() for row in table.column("sketches")])
+        own = np.stack([row.values.to_numpy()[:SKETCHES] for row in table.column("sketches")])
+        single = sketch not in own[0]
         texts = [row.values.to_numpy() for row in table.column("shingles")]
         lower = np.flatnonzero(block == table.column("low")[0].as_py())
         upper = np.flatnonzero(block == table.column("high")[0].as_py())
@@ -148,9 +164,9 @@ def _compare_blocks(threshold: float):
         found = []
         for x in lower:
             others = upper[(classes[upper] != classes[x]) & ((ids[upper] > ids[x]) | (block[upper] != block[x]))]
-            # A pair is compared under the first sketch it has in common only.
-            first = (own[others] == own[x]).argmax(1)
-            for y in others[own[x][first] == sketch]:
+            # A pair is compared under the first sketch it has in common only, and under single shingles if it has none.
+            common = own[others] == own[x]
+            for y in others[~common.any(1) if single else own[x][common.argmax(1)] == sketch]:
                 a, b = find(int(classes[x])), find(int(classes[y]))
                 if a != b and aligned_similarity(texts[x], texts[y], threshold) >= threshold:
                     parent[a] = b
@@ -170,7 +186,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = SIM
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with_id = texts.filter("doc_id is not null")
     sketched = materialize(spark, with_id.withColumn("digest", F.unhex(F.md5("text"))).mapInArrow(
-        _sketch, "doc_id long, digest binary, sketches array<long>"), "sketches")
+        _sketch(threshold), "doc_id long, digest binary, sketches array<long>"), "sketches")
     copies = sketched.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     # Each distinct text goes on under its smallest id.
     distinct = sketched.join(copies.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"]).select("doc_id", "sketches")

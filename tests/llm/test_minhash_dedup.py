@@ -72,5 +72,17 @@ def test_classes_match_brute_force(spark):
     assert len(set(got.values())) < len(texts) - 20
 
 
+def test_short_texts_with_a_word_more(spark):
+    # Made-up texts of 8 to 20 words, each followed by a copy with one word more at an end, and by one that differs too much.
+    rng = np.random.default_rng(6)
+    rows = []
+    for n in [*range(8, 21)] * 12:
+        words = [f"w{i}" for i in rng.integers(0, 10**9, n)]
+        rows += [words, words + ["more"] if rng.random() < 0.5 else ["more"] + words, words[:5] + ["other"] * n]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark, docs).collect()}
+    assert got == {i: i - (i % 3 == 1) for i in range(len(rows))}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -51,8 +51,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document left."""
-    return chunk_bpe.encode(docs).withColumn("n_tokens", F.size("ids"))
+    """Token ids of every document left, and the digest of the text they decode to."""
+    decoded = chunk_bpe.decode(chunk_bpe.encode(docs))
+    return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [

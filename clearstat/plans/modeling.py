@@ -317,7 +317,7 @@ def split_count_importance(spark: SparkSession, folder: str, path: str | None =
             .select("feature", F.coalesce(F.col("splits"), F.lit(0)).cast("bigint").alias("splits")))
 
 
-def feature_pruning_search(spark: SparkSession, folder: str, repeats: int = 10) -> DataFrame:
+def feature_pruning_search(spark: SparkSession, folder: str, repeats: int = 50) -> DataFrame:
     """Backward elimination: rank by permutation importance on the evaluation part, drop the
     worst feature, refit, and stop after the first evaluation skill below the starting score.
     Selection uses the evaluation part only, never the final holdout."""

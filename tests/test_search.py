@@ -1,8 +1,11 @@
 """Model searches on made-up pairs whose outcome depends on a weapon count."""
 
+from inspect import signature
+
 import pytest
 
 from clearstat.models import search
+from clearstat.plans import modeling
 from clearstat.plans.modeling import rank_importances
 from test_models import FEATURES, planted
 
@@ -46,3 +49,8 @@ def test_importances_rank_worst_first(spark):
     assert (worst.feature, best.feature, worst.repeats) == ("b", "a", 2)
     assert best.mean_importance == pytest.approx(0.3) and best.std_importance == pytest.approx(0.1)
     assert [r.feature for r in rank_importances(drawn, 1).collect()] == ["b"]
+
+
+def test_pruning_ranks_features_on_as_many_repeats_as_their_importance():
+    repeats = [signature(f).parameters["repeats"].default for f in (modeling.feature_pruning_search, modeling.permutation_importance)]
+    assert repeats == [50, 50]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # Odd multipliers of the polynomial text hashes (arithmetic modulo 2**64).
 BASE = 0x9E3779B97F4A7C15

@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .blocks import eight_bytes, read_table, text_blocks
@@ -29,13 +30,28 @@ SPECIAL = {"<|endoftext|>": 50256}
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+LONG_RUN = regex.compile(r"\p{White_Space}{10000,}")
+
+
 @lru_cache(maxsize=2)
-def load_encoding(path: str):
+def load_encoding(path: str, pieces: str = PIECES):
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    return tiktoken.Encoding("bpe", pat_str=pieces, mergeable_ranks=ranks, special_tokens=SPECIAL)
+
+
+def encode_text(path: str, text: str) -> list[int]:
+    """Ids of a text. Very long runs of white space are more than the division into pieces can take,
+    so they are cut out: such a run is one piece, but for its last character if text follows."""
+    ids, start = [], 0
+    for run in LONG_RUN.finditer(text) if len(text) >= 10000 else ():
+        end = run.end() - (run.end() < len(text))
+        ids += load_encoding(path).encode(text[start:run.start()], allowed_special="all")
+        ids += load_encoding(path, r"(?s).+").encode(text[run.start():end])
+        start = end
+    return ids + load_encoding(path).encode(text[start:], allowed_special="all")
 
 
 def chunk_bounds(data: np.ndarray, offsets: np.ndarray, bits: int = CHUNK_BITS) -> list[np.ndarray]:
@@ -58,12 +74,12 @@ class ChunkCache:
     """Ids of the distinct chunks met so far; forgotten together once they take ``limit`` bytes."""
 
     def __init__(self, path: str, limit: int = CACHED_BYTES):
-        self._encode, self._limit, self._size, self._ids = load_encoding(path).encode, limit, 0, {}
+        self._path, self._limit, self._size, self._ids = path, limit, 0, {}
 
     def __call__(self, chunk: bytes) -> np.ndarray:
         ids = self._ids.get(chunk)
         if ids is None:
-            ids = np.array(self._encode(chunk.decode(), allowed_special="all"), np.int32)
+            ids = np.array(encode_text(self._path, chunk.decode()), np.int32)
             if self._size > self._limit:
                 self._ids.clear()
                 self._size = 0

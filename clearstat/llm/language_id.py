@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .blocks import eight_bytes, read_table, text_blocks
 
@@ -29,8 +29,13 @@ LETTERS[:65] = LETTERS[91:97] = LETTERS[123:128] = 32
 LETTERS[65:91] += 32
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    return eight_bytes(LETTERS[data]) & np.uint64((1 << 8 * GRAM_BYTES) - 1)
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The n-gram at every byte; those at the end of a row are shorter."""
+    grams = eight_bytes(LETTERS[data]) & np.uint64((1 << 8 * GRAM_BYTES) - 1)
+    for size in range(1, GRAM_BYTES):
+        last = offsets[1:] - size
+        grams[last[last >= 0]] &= np.uint64((1 << 8 * size) - 1)
+    return grams
 
 
 def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -50,7 +55,8 @@ class LanguageFilters:
         self.languages = sorted(samples)
         self.planes = np.zeros(((len(samples) + 7) // 8, 1 << SLOTS_LOG2), np.uint8)
         for i, language in enumerate(self.languages):
-            grams = _grams(np.frombuffer("  ".join(samples[language]).lower().encode(), np.uint8))
+            texts = np.frombuffer("  ".join(samples[language]).lower().encode(), np.uint8)
+            grams = _grams(texts, np.array([0, len(texts)]))
             grams, counts = np.unique(grams, return_counts=True)
             for slots in _slots(grams[counts >= LEAST_COUNT]):
                 self.planes[i // 8, slots] |= np.uint8(1 << i % 8)
@@ -62,7 +68,7 @@ class LanguageFilters:
         rows = len(offsets) - 1
         sizes = np.diff(offsets)
         row = np.repeat(np.arange(rows), sizes) * 256
-        slots = list(_slots(_grams(data)))
+        slots = list(_slots(_grams(data, offsets)))
         bits = np.arange(256)[:, None] >> np.arange(8) & 1
         found = np.concatenate([np.bincount(row + (plane[slots[0]] & plane[slots[1]] & plane[slots[2]]), minlength=rows * 256)
                                 .reshape(rows, 256) @ bits for plane in self.planes], axis=1)[:, :len(self.languages)]
@@ -72,11 +78,12 @@ class LanguageFilters:
 
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageFilters:
     """Fill the filters from at most ``per_language`` texts of each ``lang``, spread by a hash."""
-    rows = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
-    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
-    samples = {lang: [r.text for r in rows.filter(F.col("lang") == lang).orderBy(F.xxhash64("doc_id"), "doc_id")
-                      .limit(per_language).select("text").collect()] for lang in languages}
-    return LanguageFilters(samples)
+    rows = docs.filter("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("place"), "text")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    drawn = rows.select("doc_id", "lang", "place").distinct().withColumn("rank", rank).filter(F.col("rank") <= per_language).select("doc_id", "lang")
+    # Only the ids drawn, and then their texts, leave the tasks.
+    sample = rows.join(F.broadcast(drawn), ["doc_id", "lang"]).toArrow().to_pandas().sort_values(["lang", "place", "doc_id", "text"])
+    return LanguageFilters({lang: texts.tolist() for lang, texts in sample.groupby("lang").text})
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

@@ -20,7 +20,8 @@ from .blocks import read_table, text_blocks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
-KEPT_PIECES = 1_000_000
+KEPT_BYTES = 64 << 20  # of the pieces whose lengths a task keeps
+LONG_PIECE = 200  # characters; longer ones hardly repeat and are not kept
 BATCH_BYTES = 1 << 20
 
 
@@ -32,7 +33,27 @@ def _tokenizer(path: str):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, {}
+    return tokenizer
+
+
+class PieceLengths:
+    """Token counts of pieces; forgotten together once they take ``limit`` bytes."""
+
+    def __init__(self, tokenizer, limit: int = KEPT_BYTES):
+        self._tokenizer, self._limit, self._size, self._known = tokenizer, limit, 0, {}
+
+    def __call__(self, texts: list[list[str]]) -> list[int]:
+        """Tokens of each text, given as its pieces."""
+        if self._size > self._limit:
+            self._known, self._size = {}, 0
+        found = {}
+        for batch in byte_balanced(list({piece for text in texts for piece in text if piece not in self._known})):
+            found.update(zip(batch, map(len, self._tokenizer.encode_batch_fast(batch, add_special_tokens=False))))
+        kept = {piece: size for piece, size in found.items() if len(piece) <= LONG_PIECE}
+        self._known |= kept
+        self._size += sum(map(len, kept)) + 160 * len(kept)
+        known = self._known if len(kept) == len(found) else self._known | found
+        return [sum(map(known.__getitem__, text)) for text in texts]
 
 
 def byte_balanced(pieces: list[str], limit: int = BATCH_BYTES) -> Iterator[list[str]]:
@@ -58,17 +79,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(path)
+        count = PieceLengths(_tokenizer(path))
         for rows, data, offsets in text_blocks(batches):
             raw = data.tobytes().replace(b"\n", b" ")
             texts = [raw[a:b].decode().split(" ") for a, b in zip(offsets[:-1], offsets[1:])]
-            if len(known) > KEPT_PIECES:
-                known.clear()
-            new = list({piece for text in texts for piece in text if piece not in known})
-            for batch in byte_balanced(new):
-                known.update(zip(batch, map(len, tokenizer.encode_batch_fast(batch, add_special_tokens=False))))
-            counts = [sum(map(known.__getitem__, text)) for text in texts]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(offsets)), pa.array(counts, pa.int64())], schema=schema)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(offsets)), pa.array(count(texts), pa.int64())], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
 

@@ -30,8 +30,8 @@ FOLD[65:91] += 32
 FOLD[:33] = 32
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, words: int = STRETCH_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Row and first byte of each stretch of ``words`` words."""
+def stretches(data: np.ndarray, offsets: np.ndarray, words: int = STRETCH_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte and end of each stretch of ``words`` words; none reaches into the next row."""
     space = data == 32
     begins = np.flatnonzero(~space & np.append(True, space[:-1]))
     inner = offsets[1:-1][(np.diff(offsets)[1:] > 0)] if len(offsets) > 2 else offsets[:0]
@@ -39,15 +39,18 @@ def stretches(data: np.ndarray, offsets: np.ndarray, words: int = STRETCH_WORDS)
     row = np.searchsorted(offsets, begins, side="right") - 1
     rank = np.arange(len(row)) - np.searchsorted(row, row)
     first = rank % words == 0
-    return row[first], begins[first]
+    row, begins = row[first], begins[first]
+    return row, begins, np.minimum(np.append(begins[1:], len(data)), offsets[row + 1])
 
 
-def grams(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram size the bucket at every position, and whether the n-gram stays in one word."""
+def grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each n-gram size the bucket at every position, and whether the n-gram stays in one word of one row."""
     packed, space = eight_bytes(data), np.append(data == 32, np.ones(8, bool))
     n = len(data)
     inside = ~space[1:n + 1]
     for size in range(2, max(GRAMS) + 1):
+        last = offsets[1:] - size + 1  # from here the n-gram would take one byte of the next row
+        inside[last[last >= 0]] = False
         if size in GRAMS:
             key = (packed & np.uint64((1 << 8 * size) - 1)) * np.uint64(0xA0761D6478BD642F) + np.uint64(size)
             yield ((key ^ (key >> np.uint64(31))) * np.uint64(0xE7037ED1A0B428DB)) >> np.uint64(64 - BUCKETS_LOG2), inside
@@ -67,14 +70,15 @@ class SubwordModel:
     def logits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         out = np.full(len(offsets) - 1, -np.inf)
         data = FOLD[data]
-        row, begin = stretches(data, offsets)
+        row, begin, end = stretches(data, offsets)
         if not len(row):
             return out
-        total, count = np.zeros(len(data), np.float32), np.zeros(len(data), np.float32)
-        for bucket, inside in grams(data):
-            total += self.weights[bucket] * inside
-            count += inside
-        logit = np.add.reduceat(total, begin) / np.maximum(np.add.reduceat(count, begin), 1) + self.bias
+        total, count = np.zeros(len(data) + 1, np.float32), np.zeros(len(data) + 1, np.float32)
+        for bucket, inside in grams(data, offsets):
+            total[:-1] += self.weights[bucket] * inside
+            count[:-1] += inside
+        bounds = np.stack([begin, end], 1).ravel()
+        logit = np.add.reduceat(total, bounds)[::2] / np.maximum(np.add.reduceat(count, bounds)[::2], 1) + self.bias
         np.maximum.at(out, row, np.clip(logit.astype(float), -30, 30))
         return out
 
@@ -100,17 +104,17 @@ def calibrated(model: SubwordModel, texts: list[str], labels: np.ndarray) -> Sub
     return SubwordModel(model.weights, model.bias - (gaps[widest] + gaps[widest + 1]) / 2)
 
 
-def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """N-gram buckets of all stretches in a row, where each stretch begins, and its text."""
+def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """N-gram buckets of all stretches in a row, where each stretch begins and ends, and its text."""
     parts, held = [], 0
     for first in range(0, len(texts), 50):  # a few texts at once keep the intermediate arrays small
         data, offsets = _joined(texts[first:first + 50])
         data = FOLD[data]
-        row, begin = stretches(data, offsets)
-        found = [(bucket.astype(np.int32), inside) for bucket, inside in grams(data)]
+        row, begin, end = stretches(data, offsets)
+        found = [(bucket.astype(np.int32), inside.copy()) for bucket, inside in grams(data, offsets)]
         inside = np.stack([i for _, i in found], 1).ravel()
         kept = np.append(0, np.cumsum(inside))
-        parts.append((np.stack([b for b, _ in found], 1).ravel()[inside], kept[begin * len(GRAMS)] + held, row + first))
+        parts.append((np.stack([b for b, _ in found], 1).ravel()[inside], kept[begin * len(GRAMS)] + held, kept[end * len(GRAMS)] + held, row + first))
         held += int(kept[-1])
     return tuple(np.concatenate(part) for part in zip(*parts))
 
@@ -122,8 +126,7 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 2, rate: float = 0.0
         share = float(labels.mean()) if len(labels) else 0.0
         return SubwordModel(np.zeros(1 << BUCKETS_LOG2, np.float32), 30.0 * np.sign(share - 0.5))
     rng = np.random.default_rng(seed)
-    buckets, begins, rows = _features(texts)
-    ends = np.append(begins[1:], len(buckets))
+    buckets, begins, ends, rows = _features(texts)
     usable = ends > begins
     begins, ends, rows = begins[usable], ends[usable], rows[usable]
     target = labels[rows].astype(np.float32)

@@ -165,3 +165,32 @@ def test_empty_tables(spark):
                language_id.identify(docs, language_id.train(docs)), license_rules.scan_licenses(docs),
                class_lm.train_and_score(spark, docs.withColumn("training", F.lit(True))), docs.select(toxicity.toxicity(F.col("text"), model))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_scores_do_not_depend_on_neighbouring_texts():
+    """Made-up texts scored one by one and together, also with bounds inside words and white space at their ends."""
+    rng = np.random.default_rng(2)
+    words = ["karto", "menil", "blockhead", "züri", " ", "\n", "a", "wick thorn"]
+    texts = [" ".join(rng.choice(words, int(rng.integers(0, 30)))) for _ in range(300)] + ["", " ", "kar", "to", "b", ""]
+    labels = np.array(["blockhead" in t for t in texts]).astype(int)
+    model = toxicity.fit(texts, labels)
+    alone = [model.score(*toxicity._joined([t]))[0] for t in texts]
+    assert model.score(*toxicity._joined(texts)).tolist() == alone
+    filters = language_id.LanguageFilters({"aa": texts[:150], "bb": texts[150:]})
+    alone = np.concatenate([filters.hits(*toxicity._joined([t])) for t in texts])
+    assert (filters.hits(*toxicity._joined(texts)) == alone).all()
+
+
+def test_very_long_white_space(spark):
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    texts = [" " * 5_000_000, "a" + "\n" * 20_000 + " b" + " \t" * 9000, " " * 9_999 + "\x1c" + " " * 10_001 + "é"]
+    rows = {r.doc_id: r for r in chunk_bpe.decode(chunk_bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))).collect()}
+    for i, text in enumerate(texts):
+        assert rows[i].ids == tokenizer.encode(text, add_special_tokens=False).ids and rows[i].text == text
+
+
+def test_token_lengths_are_forgotten():
+    tokenizer = _tokenizer("word_bpe_49k.json")
+    count = token_counts.PieceLengths(tokenizer, limit=300)
+    for texts in [["a", "bcd"], ["x" * 900, "a"]], [["a", "new"]]:
+        assert count(texts) == [sum(len(tokenizer.encode(p, add_special_tokens=False).ids) for p in text) for text in texts]

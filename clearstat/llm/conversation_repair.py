@@ -130,7 +130,7 @@ LEGAL = np.zeros((PLACES, PLACES), bool)
 LEGAL[SYSTEM, USER] = LEGAL[USER, ASSISTANT] = LEGAL[ASSISTANT, USER] = True
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _segments(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Cut rows that are in order into segments and search each; also count its faults, illegal neighbours and turn numbers."""
     from pyspark import TaskContext
 
@@ -146,7 +146,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh = np.append(previous is not None and previous[0] != ids[0], ids[1:] != ids[:-1])  # begins a conversation for sure
         previous = said[-1]
         runs = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-        starts = np.concatenate([np.arange(a, b, SEGMENT_TURNS) for a, b in zip(runs, np.append(runs[1:], len(ids)))])
+        starts = np.concatenate([np.arange(a, b, limit) for a, b in zip(runs, np.append(runs[1:], len(ids)))])
         codes = (role * 4 + fault).astype(np.uint8).tobytes()
         columns = [[] for _ in range(7)]
         for a, b in zip(starts, np.append(starts[1:], len(ids))):
@@ -181,7 +181,7 @@ def search_segments(spark: SparkSession, rows: DataFrame) -> DataFrame:
     marked = turns.join(repeated, ["conv_id", "said"], "left").select("conv_id", "place", "turn", "role", "text", "said", initial.alias("initial"), fault.alias("fault"))
     keys = ["conv_id", "place", "role", F.left("text", F.lit(32))]  # long conversations are spread over tasks
     ordered = marked.repartitionByRange(bucket_count(spark, rows, 1), *keys).sortWithinPartitions("conv_id", "place", "role", "text")
-    return materialize(spark, ordered.mapInArrow(_segments, SEGMENT_DDL), "conversation-segments")
+    return materialize(spark, ordered.mapInArrow(lambda batches: _segments(batches, SEGMENT_TURNS), SEGMENT_DDL), "conversation-segments")
 
 
 def _choose(segments: list[dict]) -> tuple[int, list[int]]:

@@ -1,5 +1,6 @@
 import numpy as np
 
+from clearstat.llm import vector_dedup
 from clearstat.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -38,3 +39,21 @@ def test_links_match_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark, spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_one_group_holds_a_third_of_all_vectors(spark, monkeypatch):
+    """A dense group of made-up vectors is searched and counted in blocks; links between shards are not lost."""
+    monkeypatch.setattr(vector_dedup, "LARGE_SHARD", 300)
+    monkeypatch.setattr(vector_dedup, "BLOCK_VECTORS", 100)
+    monkeypatch.setattr(vector_dedup, "SHARD_VECTORS", 60)
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=32)
+    pairs = np.repeat(rng.normal(size=(600, 32)), 2, axis=0)
+    vectors = np.concatenate([centre + rng.normal(size=(600, 32)) * 0.1, pairs + rng.normal(size=pairs.shape) * 0.05])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(spark, table).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    truth = (unit @ unit.T >= 0.98).sum(1) - 1
+    found = np.array([got[i] for i in range(len(vectors))])
+    assert (found[:600] == truth[:600]).all() and truth[:600].max() > 500
+    assert (found <= truth).all() and found[600:].sum() >= 0.99 * truth[600:].sum() > 1000

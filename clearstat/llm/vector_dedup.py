@@ -120,10 +120,13 @@ def merged(component: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
         least = new
 
 
-def range_search(vectors: np.ndarray, graph: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector the smallest one of its component, and how many are within the similarity ``threshold``, as far as the graph leads."""
+def range_search(vectors: np.ndarray, graph: np.ndarray, threshold: float, beam: int) -> np.ndarray:
+    """For each vector the smallest one that links of at least the similarity ``threshold`` connect it with, as far as the graph leads.
+
+    A search passes over vectors that are connected with its own already; their own searches go on from them.
+    """
     n = len(vectors)
-    component, counts = np.arange(n), np.zeros(n, np.int64)
+    component = np.arange(n)
     entry = _medoid(vectors)
     for start in range(0, n, 256):
         nodes = np.arange(start, min(start + 256, n))
@@ -136,27 +139,25 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, threshold: float, beam:
         while len(near):
             key = np.unique((query * n + near)[near >= 0])
             query, near = key // n, key % n
-            new = ~seen[query, near]
+            new = ~seen[query, near] & (component[nodes[query]] != component[near])
             query, near = query[new], near[new]
             seen[query, near] = True
             inside = np.concatenate([np.zeros(0, bool)] + [np.einsum("pd,pd->p", vectors[nodes[query[i:i + 65536]]], vectors[near[i:i + 65536]]) >= threshold
                                                            for i in range(0, len(near), 65536)])
             query, near = query[inside], near[inside]
-            counts[nodes] += np.bincount(query, minlength=len(nodes))
             component = merged(component, nodes[query], near)
             query, near = np.repeat(query, graph.shape[1]), graph[near].ravel()
-    return component, counts
+    return component
 
 
 def audited_search(vectors: np.ndarray, graph: np.ndarray, threshold: float) -> np.ndarray:
     """Components by wider and wider walks, until the audited searches miss nothing."""
     sample = np.arange(0, len(vectors), AUDITED)
-    close = vectors[sample] @ vectors.T >= threshold + 1e-12
-    close[np.arange(len(sample)), sample] = False
+    left, right = np.nonzero(vectors[sample] @ vectors.T >= threshold + 1e-12)
     beam = min(BEAM, len(vectors))
     while True:
-        component, counts = range_search(vectors, graph, threshold, beam)
-        if (counts[sample] >= close.sum(1)).all() or beam == len(vectors):
+        component = range_search(vectors, graph, threshold, beam)
+        if (component[sample[left]] == component[right]).all() or beam == len(vectors):
             return component
         beam = min(2 * beam, len(vectors))
 

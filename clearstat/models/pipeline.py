@@ -1,8 +1,7 @@
 """Feature preprocessing and tree-ensemble classifiers as MLlib pipelines.
 
 Numbers are filled with training medians (MLlib's Imputer, an approximate median); text
-categories get 'null_value' for null and are coded by sorted order (unseen categories get
-the next code); codes are re-emitted without category metadata so trees split them as
+categories get 'null_value' for null and are coded by sorted order (unseen categories get -1); codes are re-emitted without category metadata so trees split them as
 ordered numbers; everything is assembled into one vector.
 """
 
@@ -10,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,29 @@ def usable_numeric(train: DataFrame, numeric: list[str]) -> list[str]:
     return [c for c in numeric if row[c] > 0]
 
 
+def category_codes(train: DataFrame, columns: list[str], out: list[str]) -> StringIndexerModel:
+    """Codes of the training categories by sorted order; nulls and unseen categories get the next code."""
+    return StringIndexer(inputCols=columns, outputCols=out, stringOrderType="alphabetAsc", handleInvalid="keep").fit(train)
+
+
+class NumbersOrNull:
+    """Features as numbers in which what is missing stays null, also categories that training did not have."""
+
+    def __init__(self, train: DataFrame, features):
+        self.numeric, self.categorical = split_by_type(train, features)
+        self.features = list(features)
+        self._codes = category_codes(train, self.categorical, [c + "__idx" for c in self.categorical]) if self.categorical else None
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Replace the features of ``df``; other columns stay."""
+        others = [c for c in df.columns if c not in self.features]
+        columns = {c: F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in self.numeric}
+        if self._codes:
+            df = self._codes.transform(df)
+            columns |= {c: F.when(F.col(c + "__idx") < len(labels), F.col(c + "__idx")) for c, labels in zip(self.categorical, self._codes.labelsArray)}
+        return df.select(*others, *(columns[c].alias(c) for c in self.features))
+
+
 def preprocessing(train: DataFrame, features) -> Pipeline:
     numeric, categorical = split_by_type(train, features)
     numeric = usable_numeric(train, numeric)
@@ -36,12 +58,11 @@ def preprocessing(train: DataFrame, features) -> Pipeline:
         stages.append(Imputer(inputCols=numeric, outputCols=[c + "__num" for c in numeric], strategy="median"))
     if categorical:
         fill = ", ".join(f"coalesce(`{c}`, '{NULL_CATEGORY}') AS `{c}__cat`" for c in categorical)
-        stages.append(SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__"))
-        stages.append(StringIndexer(inputCols=[c + "__cat" for c in categorical],
-                                    outputCols=[c + "__idx" for c in categorical],
-                                    stringOrderType="alphabetAsc", handleInvalid="keep"))
-        plain = ", ".join(f"`{c}__idx` + 0.0 AS `{c}__ord`" for c in categorical)
-        stages.append(SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"))
+        filled = SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__")
+        codes = category_codes(filled.transform(train), [c + "__cat" for c in categorical], [c + "__idx" for c in categorical])
+        plain = ", ".join(f"CASE WHEN `{c}__idx` < {len(labels)} THEN `{c}__idx` ELSE -1.0 END AS `{c}__ord`"
+                          for c, labels in zip(categorical, codes.labelsArray))
+        stages += [filled, codes, SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__")]
     inputs = [c + "__num" for c in numeric] + [c + "__ord" for c in categorical]
     stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES_COL, handleInvalid="keep"))
     return Pipeline(stages=stages)

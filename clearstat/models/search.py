@@ -1,5 +1,4 @@
-"""Model search on incident-whole folds: grid search, successive halving, early stopping,
-ensemble growth and backward feature elimination.
+"""Model search on incident-whole folds: grid search, successive halving, ensemble growth and backward feature elimination.
 
 The driver only sequences fits and collects metrics; every fit and every evaluation is a
 distributed MLlib job over the cached training frame.
@@ -130,43 +129,6 @@ def best_from_trials(trials: DataFrame, grid: dict) -> dict:
     return expand_grid(grid)[row["candidate"]]
 
 
-def early_stopping_rounds(curve: list[float], patience: int) -> tuple[int, int]:
-    """(rounds inspected, best round) under ``patience``: stop once the best validation loss is
-    ``patience`` rounds old. Rounds are 1-based."""
-    best_round, best = 1, curve[0]
-    for i, loss in enumerate(curve, start=1):
-        if loss < best:
-            best, best_round = loss, i
-        if i - best_round >= patience:
-            return i, best_round
-    return len(curve), best_round
-
-
-def boosted_early_stop(train: DataFrame, valid: DataFrame, features, max_rounds: int, patience: int,
-                       label: str = LABEL, refit: bool = True, prep=None, **params):
-    """Fit boosted trees for up to ``max_rounds``, read the validation log-loss curve, stop
-    after ``patience`` rounds without improvement and (if ``refit``) refit at the best round.
-    Returns (pipeline model or None, curve, rounds inspected, best round)."""
-    prep = prep or preprocessing(train, features).fit(train)
-    tr, va = prep.transform(train).cache(), prep.transform(valid).cache()
-    # Rounds depend only on earlier rounds (no row subsampling), so a shorter fit's curve is a
-    # prefix of a longer one's: fit 2 x patience rounds, doubling only while the rule has not
-    # fired, instead of always fitting max_rounds.
-    rounds = min(max_rounds, max(2 * patience, 1))
-    while True:
-        model = estimator("boosted", maxIter=rounds, **params).fit(tr)
-        curve = [loss / 2.0 for loss in model.evaluateEachIteration(va)]
-        inspected, best = early_stopping_rounds(curve, patience)
-        if inspected < len(curve) or rounds >= max_rounds:
-            break
-        rounds = min(max_rounds, rounds * 2)
-    final = estimator("boosted", maxIter=best, **params).fit(tr) if refit else None
-    tr.unpersist()
-    va.unpersist()
-    from pyspark.ml import PipelineModel
-    return (PipelineModel(stages=list(prep.stages) + [final]) if refit else None), curve, inspected, best
-
-
 def ensemble_growth(spark: SparkSession, train: DataFrame, features, start: int = 5, min_gain: float = 0.01,
                     budget_seconds: float = 600.0, k: int = 2, **params) -> DataFrame:
     """Double the tree count while cross-validated skill gains at least ``min_gain`` (relative)

@@ -148,22 +148,6 @@ def model_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -
     return before.join(after, "incident_id")
 
 
-def boosted_early_stopping(spark: SparkSession, folder: str, max_rounds: int = 150, patience: int = 25,
-                           step_size: float = 0.05) -> DataFrame:
-    """Boosted trees stopped after ``patience`` rounds without better validation log loss."""
-    rows = model_rows(spark, folder)
-    incidents = rows.select(fs.GROUP).distinct()
-    parts = splits.share_split(incidents, fs.GROUP, [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)], seed=1)
-    tagged = rows.join(parts, fs.GROUP)
-    train, valid, hold = (tagged.filter(F.col("split") == s) for s in ("train", "eval", "holdout"))
-    model, curve, inspected, best = search.boosted_early_stop(train, valid, list(fs.FULL), max_rounds, patience,
-                                                              stepSize=step_size, maxDepth=3)
-    scored = model.transform(hold).withColumn("_p", positive_probability("prob"))
-    return _score_row(scored, "_p", "boosted_early_stopped",
-                      {"max_rounds": max_rounds, "patience": patience, "rounds_inspected": inspected,
-                       "best_round": best, "best_eval_log_loss": float(curve[best - 1])})
-
-
 GRID = {"numTrees": [5, 10], "maxDepth": [3, 5, 7], "featureSubsetStrategy": ["sqrt", "7"]}
 
 
@@ -193,35 +177,6 @@ def forest_model_search(spark: SparkSession, folder: str) -> DataFrame:
                       {"settings": str(sorted(best.items()))})
 
 
-BOOSTED_GRID = {"maxDepth": [2, 3], "stepSize": [0.1, 0.3]}
-
-
-def boosted_model_search(spark: SparkSession, folder: str, max_rounds: int = 40, patience: int = 10) -> DataFrame:
-    """Boosted-tree settings chosen by early-stopped validation log loss, calibrated, scored."""
-    rows = model_rows(spark, folder)
-    incidents = rows.select(fs.GROUP).distinct()
-    parts = splits.share_split(incidents, fs.GROUP, [("holdout", 0.15), ("eval", 0.17), ("train", 1.0)], seed=1)
-    tagged = rows.join(parts, fs.GROUP)
-    train, valid, hold = (tagged.filter(F.col("split") == s).drop("split") for s in ("train", "eval", "holdout"))
-    from concurrent.futures import ThreadPoolExecutor
-
-    prep = preprocessing(train, list(fs.FULL)).fit(train)
-
-    def early_stopped(settings):
-        _m, curve, _inspected, best = search.boosted_early_stop(train, valid, list(fs.FULL), max_rounds, patience,
-                                                                refit=False, prep=prep, **settings)
-        return settings, best, curve[best - 1]
-
-    # Candidates are independent fits; a few driver threads submit their jobs together.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        results = list(pool.map(early_stopped, search.expand_grid(BOOSTED_GRID)))
-    settings, rounds, loss = min(results, key=lambda r: r[2])
-    model = _fit_calibrated(train.unionByName(valid), kind="boosted", maxIter=rounds, **settings)
-    return _score_row(calibrated.predict(model, hold), "p_unresolved", "calibrated_boosted",
-                      {"settings": str(sorted(settings.items())), "rounds": rounds, "eval_log_loss": float(loss),
-                       "candidates": len(results)})
-
-
 def forest_growth_search(spark: SparkSession, folder: str, budget_seconds: float = 900.0) -> DataFrame:
     """Double the tree count until cross-validated skill gains under 1% or time runs out."""
     train, _ = train_holdout(model_rows(spark, folder))

@@ -95,11 +95,6 @@ def test_permutation_ranks_planted_features_first(spark):
     assert imp["firearms"] > imp["noise"] and imp["firearms"] > imp["letter"]
 
 
-def test_early_stopping_rule():
-    assert search.early_stopping_rounds([5, 4, 3, 3.5, 3.6, 3.7], 2) == (5, 3)
-    assert search.early_stopping_rounds([5, 4, 3], 10) == (3, 3)
-
-
 def test_platt_with_one_score_or_none(spark):
     one = spark.createDataFrame([(0.5, 1), (0.5, 1), (0.5, 0)], "score double, y int")
     a, b = calibration.platt_fit(calibration.score_groups(one, "score", "y"))

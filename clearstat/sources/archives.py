@@ -1,6 +1,7 @@
 """State-year zip archives and the batch manifest.
 
-An archive ``<root>/<ST>/<ST>-<YYYY>.zip`` holds one batch; its members may sit under
+An archive ``<root>/<ST>/<ST>-<YYYY>.zip`` holds one batch, or is a folder of archives with a
+part of it each; its members may sit under
 redundant nested folders. Archives are listed by a binary-file scan (one row per archive) and
 a small per-archive helper streams the wanted member's lines out of the zip inside the task,
 so archives are never unpacked to disk and each is read by one task. The lines are then
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from .batches import BATCH_FILES, EMPTY_MARK, _restore_empty_text
 from .schemas import SCHEMAS
 
-ARCHIVE_PATH_PATTERN = r"/([A-Z]{2})/[A-Z]{2}-([0-9]{4})\.(?i:zip)$"
+ARCHIVE_PATH_PATTERN = r"/([A-Z]{2})/[A-Z]{2}-([0-9]{4})\.(?i:zip)(?:/[^/]+)?$"
 LINES_SCHEMA = "archive string, member string, line_no long, line string"
 LINES_PER_BATCH = 10_000
 
@@ -76,7 +77,7 @@ def read_archive_table(spark: SparkSession, root: str, table: str, states=None,
     }).drop("archive")
 
 
-BATCH_DIR_PATTERN = r"/([A-Z]{2})/[A-Z]{2}-([0-9]{4})/([^/]+)$"
+BATCH_DIR_PATTERN = r"/([A-Z]{2})/[A-Z]{2}-([0-9]{4})/([^/]+)(?:/[^/]+)?$"
 
 
 def batch_manifest(spark: SparkSession, root: str, required: list[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Raw state-year CSV batches: selection, typed position-bound reads and line prefilters.
 
 A delivery is a folder per batch, ``<root>/<ST>/<ST>-<YYYY>/``, holding one CSV per table
-with a header line. Columns are bound by position to the declared schema (the header's names
+with a header line, or a folder of that name with several such parts. Columns are bound by position to the declared schema (the header's names
 are ignored, as they drift between deliveries); an unparseable value fails the read. The
 batch state and year come from each row's file path, so every batch is read by one scan and
 all batches are appended (repeats kept) in a single DataFrame.
@@ -22,10 +22,10 @@ BATCH_FILES = {
     "offenses": "NIBRS_OFFENSE.csv", "arrestees": "NIBRS_ARRESTEE.csv", "incidents": "NIBRS_incident.csv",
     "victims": "NIBRS_VICTIM.csv", "offenders": "NIBRS_OFFENDER.csv", "victim_offenses": "NIBRS_VICTIM_OFFENSE.csv",
     "victim_offender_rels": "NIBRS_VICTIM_OFFENDER_REL.csv", "properties": "NIBRS_PROPERTY.csv",
-    "agency_years": "agencies.csv",
+    "agency_years": "agencies.csv", "bias_list": "NIBRS_BIAS_LIST.csv",
 }
 
-BATCH_PATH_PATTERN = r"/([A-Z]{2})/[A-Z]{2}-([0-9]{4})/[^/]+$"
+BATCH_PATH_PATTERN = r"/([A-Z]{2})/[A-Z]{2}-([0-9]{4})/[^/]+(?:/[^/]+)?$"
 
 CSV_OPTIONS = {"header": "true", "enforceSchema": "true", "mode": "FAILFAST", "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -68,6 +68,8 @@ def read_batches(spark: SparkSession, root: str, table: str, states=None, years=
                  schema: T.StructType | None = None, encoding: str = "UTF-8") -> DataFrame:
     """All chosen batches of one table, typed by position, with batch_state and batch_year.
 
+    Quoted values may hold line breaks, so a file is read by one task; large tables come in parts.
+    Values are checked against their types in the columns that the caller uses.
     Files in other encodings (such as windows-1251) turn on Spark's setting for other Java
     charsets for this session.
     """
@@ -75,7 +77,7 @@ def read_batches(spark: SparkSession, root: str, table: str, states=None, years=
     if encoding.lower() not in STANDARD_CHARSETS:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     reader = (spark.read.schema(schema).options(**CSV_OPTIONS).option("encoding", encoding)
-              .option("emptyValue", EMPTY_MARK))
+              .options(emptyValue=EMPTY_MARK, multiLine="true"))
     df = reader.csv(batch_paths(root, table, states, years))
     df = _restore_empty_text(df.select("*", "_metadata.file_path"), schema)
     return _with_batch(df, F.col("file_path")).drop("file_path")
@@ -97,3 +99,18 @@ def read_filtered_batches(spark: SparkSession, root: str, table: str, pattern: s
     parsed = kept.select(F.from_csv("value", ddl, options).alias("_r"), "file_path")
     rows = _restore_empty_text(parsed.select("_r.*", "file_path"), schema)
     return _with_batch(rows, F.col("file_path")).drop("file_path")
+
+
+def load_batches(spark: SparkSession, root: str, target: str, tables: dict[str, tuple[T.StructType, str]], states=None,
+                 years=None) -> dict[str, DataFrame]:
+    """Load tables of the chosen batches, each with its schema and character encoding, into tables of their own.
+
+    A table is written as ``<target>/<name>.parquet`` and read back. Repeated rows are kept; a value that does not fit
+    its type fails the load.
+    """
+    loaded = {}
+    for name, (schema, encoding) in tables.items():
+        path = os.path.join(target, f"{name}.parquet")
+        read_batches(spark, root, name, states, years, schema, encoding).drop("batch_state", "batch_year").write.parquet(path)
+        loaded[name] = spark.read.schema(schema).parquet(path)
+    return loaded

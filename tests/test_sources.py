@@ -88,3 +88,13 @@ def test_manifest_lists_missing_files(spark, tmp_path):
     write(str(tmp_path / "NH" / "NH-2023" / "NIBRS_OFFENSE.csv"), "x\n")
     out = archives.batch_manifest(spark, str(tmp_path), ["NIBRS_OFFENSE.csv", "NIBRS_ARRESTEE.csv"]).collect()
     assert [(r.batch_state, r.batch_year, r.missing_file) for r in out] == [("NH", 2023, "NIBRS_ARRESTEE.csv")]
+
+
+def test_values_with_line_breaks_and_parts(spark, tmp_path):
+    # made-up notes: line breaks inside quotes, outer spaces, quotes; one batch comes in two parts
+    batch = tmp_path / "RI" / "RI-2024" / "NIBRS_OFFENSE.csv"
+    write(str(batch / "part-0.csv"), 'ID,INC,CODE,NOTE\n1,10,09A,"two\nlines, ""quoted"""\n2,10,09A, spaced \n')
+    write(str(batch / "part-1.csv"), 'A,B,C,D\n3,11,09A,"a\r\nb"\n3,11,09A,"a\r\nb"\n')
+    loaded = batches.load_batches(spark, str(tmp_path), str(tmp_path / "loaded"), {"offenses": (SCHEMA, "UTF-8")}, ["RI"], [2024])["offenses"]
+    rows = sorted((r.offense_id, r.note) for r in loaded.collect())
+    assert rows == [(1, 'two\nlines, "quoted"'), (2, " spaced "), (3, "a\r\nb"), (3, "a\r\nb")]

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.lookups import decode
+from ..functions.lookups import decode, yearly_lookup
 from ..functions.text import is_homicide, whole_number
 
 PERSON_VICTIM_CODES = ("I", "L")
@@ -71,19 +71,25 @@ def current_incidents(incidents: DataFrame, by_submission: bool = True) -> DataF
     return best.select("incident_id", *[F.col("_best")[c].alias(c) for c in cols])
 
 
-def cleared_exceptionally(current: DataFrame, code_lookups: DataFrame) -> DataFrame:
-    """(incident_id, cleared_ac): whether the current clearance decodes to A or C.
+def resolving_clearances(code_lookups: DataFrame) -> DataFrame:
+    """(batch_year, code_id, cleared_ac): whether a clearance id decodes to A or C in a batch year.
 
-    The lookup side is reduced to one flag per (batch year, code id) first, so duplicated
-    code rows cannot multiply incidents and no aggregation over incidents is needed.
+    One row per id, so duplicated code rows cannot multiply incidents.
     """
-    from ..functions.lookups import yearly_lookup
-    flags = (yearly_lookup(code_lookups, "cleared_except")
-             .groupBy("batch_year", "code_id")
-             .agg(F.max(F.col("code").isin(*EXCEPTIONAL_RESOLVED_CODES)).alias("cleared_ac")))
+    return (yearly_lookup(code_lookups, "cleared_except").groupBy("batch_year", "code_id")
+            .agg(F.max(F.col("code").isin(*EXCEPTIONAL_RESOLVED_CODES)).alias("cleared_ac")))
+
+
+def with_clearance(reports: DataFrame, code_lookups: DataFrame) -> DataFrame:
+    """Add ``cleared_ac`` to rows with ``data_year`` and ``cleared_except_id``."""
     cond = (F.col("data_year") == F.col("batch_year")) & (F.col("cleared_except_id") == F.col("code_id"))
-    return (current.join(F.broadcast(flags), cond, "left")
-            .select("incident_id", F.coalesce(F.col("cleared_ac"), F.lit(False)).alias("cleared_ac")))
+    return (reports.join(F.broadcast(resolving_clearances(code_lookups)), cond, "left").drop("batch_year", "code_id")
+            .withColumn("cleared_ac", F.coalesce("cleared_ac", F.lit(False))))
+
+
+def cleared_exceptionally(current: DataFrame, code_lookups: DataFrame) -> DataFrame:
+    """(incident_id, cleared_ac): whether the current clearance decodes to A or C."""
+    return with_clearance(current, code_lookups).select("incident_id", "cleared_ac")
 
 
 def homicide_arrest_incidents(arrestees: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def _fit_calibrated(train: DataFrame, features=fs.FULL, kind: str = "forest", me
 def calibrated_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Calibrated forest trained on 80% of incidents; unresolved chance of each holdout pair."""
     train, holdout = train_holdout(model_rows(spark, folder))
-    model = _fit_calibrated(train)
+    # Many trees with large leaves and a two-parameter calibration keep their skill on few incidents too.
+    model = _fit_calibrated(train, method="sigmoid", numTrees=50, maxDepth=4, minInstancesPerNode=10)
     return calibrated.predict(model, holdout).select(*fs.PAIR_KEYS, "p_unresolved")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.agency import NUMERIC_ATTRS, RATES, STAFF_COUNTS, null_zero_population, unguarded_rate
 from ..functions.classes import PROPERTY_LOSS_CLASSES, WEAPON_CLASSES
-from ..functions.lookups import decode, decode_canonical
+from ..functions.lookups import decode, decode_canonical, decode_one
 from ..functions.text import qualified_key
 from . import cohort
 
@@ -38,7 +38,7 @@ def _one_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
 
 
 def wide_extract(t) -> DataFrame:
-    """One row per homicide pair with decoded incident, agency, victim, offender, arrest,
+    """One row per homicide pair with decoded incident, agency, victim, offender and
     relationship attributes and per-incident arrays of the multi-valued attributes."""
     labels = cohort.pair_labels(t.offenses, t.victim_offenses, t.victims, t.offenders, t.arrestees,
                                 t.incidents, t.code_lookups)
@@ -102,6 +102,22 @@ def wide_extract(t) -> DataFrame:
             .join(people, "incident_id", "left"))
 
 
+def with_arrests_and_names(wide: DataFrame, t) -> DataFrame:
+    """Add the incident's arrests and the names of its clearance and of both ages to the wide extract.
+
+    ``arrests`` lists the incident's distinct arrestees with decoded attributes, whatever they were charged with.
+    These columns tell the outcome, so the model table is built without them.
+    """
+    arrests = t.arrestees.join(wide.select("incident_id").distinct(), "incident_id", "left_semi")
+    for name, id_col in {"arrest_type": "arrest_type_id", "age": "age_id", "race": "race_id", "ethnicity": "ethnicity_id"}.items():
+        arrests = decode_one(arrests, t.code_lookups, name, id_col, name)
+    entry = F.struct("arrestee_id", "arrestee_seq_num", "arrest_date", "arrest_type", "offense_code", "age", "sex_code", "race", "ethnicity", "resident_code")
+    arrests = arrests.groupBy("incident_id").agg(F.array_sort(F.collect_set(entry)).alias("arrests"))
+    for lookup, id_col, name in (("cleared_except", "cleared_except_id", "clearance_name"), ("age", "age_id", "age_name"), ("age", "offender_age_id", "offender_age_name")):
+        wide = decode_one(wide, t.code_lookups, lookup, id_col, name, year_col="incident_data_year")
+    return wide.join(arrests, "incident_id", "left").withColumn("arrests", F.coalesce("arrests", F.array()))
+
+
 def age_status(age_id, low, high, unknown_label: str = "unknown") -> F.Column:
     """First match wins: unknown (id 103 or range 1-99), range_known (both bounds), age_known
     (low only, or an infant id 1-3), age_not_specified (id 104); else null."""

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import inspect
 
-from . import (agency_features, boosted, cases, documented, fixed_score, history, lookup_reports, modeling, outcomes, people, quality, rollups,
+from . import (agency_features, boosted, cases, comparisons, documented, fixed_score, history, lookup_reports, modeling, outcomes, people, quality, rollups,
                scenarios, scoring, splits, warehouse)
 
 # Functions of (spark, folder) that build inputs shared by several queries, not queries.
 BUILDING_BLOCKS = {"homicide_incidents", "labelled_incidents", "incident_rows", "model_rows", "scored_incidents"}
 
 MODULES = (outcomes, cases, people, documented, lookup_reports, quality, rollups, agency_features, scenarios, fixed_score,
-           splits, warehouse, modeling, boosted, history, scoring)
+           splits, warehouse, modeling, boosted, history, comparisons, scoring)
 
 
 def queries() -> dict:

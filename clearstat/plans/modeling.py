@@ -305,8 +305,9 @@ def feature_pruning_search(spark: SparkSession, folder: str, repeats: int = 50)
 
 def wide_incident_extract(spark: SparkSession, folder: str, out_root: str | None = None,
                           snapshot_date: str | None = None) -> DataFrame:
-    """The wide decoded homicide extract at pair grain, saved as a dated snapshot."""
-    wide = extract.wide_extract(Tables(spark, folder))
+    """The wide decoded homicide extract at pair grain, arrests included, saved as a dated snapshot."""
+    t = Tables(spark, folder)
+    wide = extract.with_arrests_and_names(extract.wide_extract(t), t)
     return write_snapshot(spark, wide, "wide_incident_extract", out_root, snapshot_date)
 
 

@@ -1,10 +1,13 @@
-"""Warehouse load and the wide homicide extract."""
+"""Warehouse load, and the quarantine of raw rows whose keys do not hold."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import warehouse
+from ..operators import quarantine, warehouse
 from ..session import scratch_path
 from ..sources.parquet import Tables
 from .oracle_common import STATE_LIST, norm
@@ -51,3 +54,30 @@ SELECT 'code_lookups' AS table_name, NULL::INTEGER AS data_year, count(*)::BIGIN
 
 
 WAREHOUSE_LOAD_SQL = _warehouse_sql()
+
+
+def warehouse_quarantine(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Split the raw incident tables into clean rows and a quarantine; rows per table and outcome."""
+    written = quarantine.write_quarantine(spark, Tables(spark, folder), out_root or scratch_path(spark, "quarantine"))
+    return reduce(DataFrame.unionAll, [rows.groupBy("outcome").agg(F.sum("copies").alias("row_count")).select(F.lit(name).alias("table_name"), "outcome", "row_count")
+                                       for name, rows in written.items()])
+
+
+def _quarantine_sql() -> str:
+    steps = []
+    for name, (key, parents) in quarantine.KEYS.items():
+        orphan = "".join(f" WHEN NOT EXISTS (SELECT 1 FROM {parent}_judged p WHERE p.outcome = 'clean' AND p.{c} IS NOT DISTINCT FROM d.{c}) THEN 'orphan'"
+                         for c, parent in parents.items())
+        keys = ", ".join(key)
+        steps.append(f"""{name}_distinct AS (SELECT *, count(*) AS copies FROM {name} GROUP BY ALL),
+{name}_placed AS (
+  SELECT *, max(data_year) OVER (PARTITION BY {keys}) AS newest, count(*) OVER (PARTITION BY {keys}, data_year) AS variants FROM {name}_distinct
+), {name}_judged AS MATERIALIZED (
+  SELECT *, CASE WHEN data_year < newest THEN 'outdated' WHEN variants > 1 THEN 'conflicting'{orphan} ELSE 'clean' END AS outcome FROM {name}_placed d
+)""")
+    counts = " UNION ALL ".join(f"SELECT '{name}' AS table_name, outcome, count(*) AS n FROM {name}_judged GROUP BY 2 "
+                                f"UNION ALL SELECT '{name}', 'repeated', sum(copies - 1) FROM {name}_judged" for name in quarantine.KEYS)
+    return f"WITH {', '.join(steps)} SELECT table_name, outcome, n::BIGINT AS row_count FROM ({counts}) WHERE n > 0"
+
+
+WAREHOUSE_QUARANTINE_SQL = _quarantine_sql()

@@ -8,7 +8,7 @@ import pytest
 from oracle import assert_same
 
 PLAN_MODULES = ("outcomes", "people", "documented", "lookup_reports", "quality", "rollups", "agency_features", "scenarios",
-                "fixed_score", "warehouse", "cases", "history")
+                "fixed_score", "warehouse", "cases", "history", "comparisons")
 
 
 def _cases():

@@ -5,7 +5,9 @@ before, so that no two are equal. For every hash function a sketch takes the few
 the least hashes and keeps them in text order. Two texts share a sketch only if they share those
 shingles in the same order, which makes sketches sensitive to edit similarity. Texts that share
 one are aligned: the longest common subsequence of their shingles, searched only within the band
-that the threshold leaves open, over the number of shingles in either.
+that the threshold leaves open, over the number of shingles in either. A changed word spoils five
+shingles, so copies with scattered changes are better told by the words that the common shingles
+cover, over all words of both (``by_words``). That links every pair that the shingles alone link.
 
 Short texts have too few shingles for that: one changed word can touch every sketch. They also get
 sketches of one shingle each, the least ones of the text under a single hash function, and so many
@@ -93,23 +95,44 @@ def single_shingles(values: np.ndarray, threshold: float) -> np.ndarray:
     return np.sort(values)[:len(values) - common + 1] if common <= SHORT_SHINGLES else values[:0]
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> float:
-    """Common shingles in order over all shingles of both; exact from ``threshold`` on, else maybe too low."""
-    total = len(a) + len(b)
-    band = total * (1 - threshold) / (1 + threshold) + 1e-9  # shingles that may be missing on either side
+def _longest_rise(steps: np.ndarray) -> np.ndarray:
+    """Places of a longest increasing subsequence."""
+    tails: list[int] = []
+    places: list[int] = []
+    before = np.full(len(steps), -1)
+    for i, value in enumerate(steps.tolist()):
+        at = bisect_left(tails, value)
+        tails[at:at + 1], places[at:at + 1] = [value], [i]
+        before[i] = places[at - 1] if at else -1
+    chain = places[-1:]
+    while chain and before[chain[-1]] >= 0:
+        chain.append(int(before[chain[-1]]))
+    return np.array(chain[::-1], np.int64)
+
+
+def _covered(places: np.ndarray) -> int:
+    """Words under the shingles at these ascending places."""
+    return int(np.minimum(np.diff(places), SHINGLE_WORDS).sum()) + SHINGLE_WORDS if len(places) else 0
+
+
+def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY, by_words: bool = False) -> float:
+    """Common shingles in order over all shingles of both, or the same of the words that they cover.
+
+    Exact from ``threshold`` on (by words: for one longest alignment of shingles), else maybe too low.
+    """
+    total = len(a) + len(b) + (2 * (SHINGLE_WORDS - 1) if by_words else 0)
+    band = total * (1 - threshold) / (1 + threshold) + 1e-9  # shingles or words that may be missing on either side
     _, left, right = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(left - right) <= band
-    steps = right[near][np.argsort(left[near])]
-    common = len(steps)
-    if common < total * threshold / (1 + threshold) - 1e-9:
-        return common / (total - common) if total > common else 0.0
-    if not (np.diff(steps) > 0).all():
-        tails: list[int] = []
-        for place in steps.tolist():
-            at = bisect_left(tails, place)
-            tails[at:at + 1] = [place]
-        common = len(tails)
-    return common / (total - common)
+    order = np.argsort(left[near])
+    left, right = left[near][order], right[near][order]
+    common = _covered(left) if by_words else len(left)
+    if common >= total * threshold / (1 + threshold) - 1e-9:
+        if not (np.diff(right) > 0).all():
+            chain = _longest_rise(right)
+            left, right = left[chain], right[chain]
+        common = min(_covered(left), _covered(right)) if by_words else len(left)
+    return common / (total - common) if total > common else 0.0
 
 
 def _sketch(threshold: float):
@@ -133,17 +156,17 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          ["doc_id", "shingles"])
 
 
-def _verify(threshold: float):
+def _verify(threshold: float, by_words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [(c.flatten().to_numpy(), np.append(0, np.cumsum(c.value_lengths().to_numpy()))) for c in (batch.column("left"), batch.column("right"))]
             (left, x), (right, y) = values
-            good = [aligned_similarity(left[x[i]:x[i + 1]], right[y[i]:y[i + 1]], threshold) >= threshold for i in range(batch.num_rows)]
+            good = [aligned_similarity(left[x[i]:x[i + 1]], right[y[i]:y[i + 1]], threshold, by_words) >= threshold for i in range(batch.num_rows)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
     return run
 
 
-def _compare_blocks(threshold: float):
+def _compare_blocks(threshold: float, by_words: bool):
     """Pairs of classes that similar texts of one sketch link, as few as join them."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -168,7 +191,7 @@ def _compare_blocks(threshold: float):
             common = own[others] == own[x]
             for y in others[~common.any(1) if single else own[x][common.argmax(1)] == sketch]:
                 a, b = find(int(classes[x])), find(int(classes[y]))
-                if a != b and aligned_similarity(texts[x], texts[y], threshold) >= threshold:
+                if a != b and aligned_similarity(texts[x], texts[y], threshold, by_words) >= threshold:
                     parent[a] = b
                     found.append((classes[x], classes[y]))
         pairs = np.array(found, np.int64).reshape(-1, 2)
@@ -176,10 +199,11 @@ def _compare_blocks(threshold: float):
     return run
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = SIMILARITY, by_words: bool = False) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the texts it is linked to directly or not.
 
-    Exact copies always share a class. Rows whose text is null, empty or without words, and rows
+    ``by_words`` also links copies with scattered changes: of texts of 100 words or more, nearly all with 3 % changed
+    words and about nine in ten with 5 %. Exact copies always share a class. Rows whose text is null, empty or without words, and rows
     without an id, stay in classes of their own. Ids should be unique; rows that share an id share
     its class. Other columns are ignored.
     """
@@ -200,7 +224,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = SIM
     sided = (pairs.join(sequences.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
              .join(sequences.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").select("a", "b", "left", "right"))
     same = sketched.join(copies.filter("first <> last"), "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    links = materialize(spark, sided.mapInArrow(_verify(threshold), "a long, b long").unionAll(same), "near-links")
+    links = materialize(spark, sided.mapInArrow(_verify(threshold, by_words), "a long, b long").unionAll(same), "near-links")
     classes = connected_components(spark, links).withColumnRenamed("id", "doc_id")
 
     placed = members.join(classes, "doc_id", "left").select("sketch", "doc_id", "size", F.coalesce("component", "doc_id").alias("class_id"))
@@ -211,7 +235,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = SIM
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("sketch", "doc_id", "class_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     texts_of = sequences.join(distinct, "doc_id")
-    more = (blocked.join(texts_of, "doc_id").groupBy("sketch", "low", "high").applyInArrow(_compare_blocks(threshold), "a long, b long"))
+    more = (blocked.join(texts_of, "doc_id").groupBy("sketch", "low", "high").applyInArrow(_compare_blocks(threshold, by_words), "a long, b long"))
     # What the blocks found links whole classes, which are far fewer than the texts.
     merged = connected_components(spark, more).select(F.col("id").alias("class_id"), "component")
     return (texts.select("doc_id").join(classes.withColumnRenamed("component", "class_id"), "doc_id", "left")
@@ -221,4 +245,4 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = SIM
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document; the one with the class's id is kept."""
-    return near_duplicates(spark, read_table(spark, folder, "documents")).withColumn("kept", F.expr("doc_id <=> class_id"))
+    return near_duplicates(spark, read_table(spark, folder, "documents"), by_words=True).withColumn("kept", F.expr("doc_id <=> class_id"))

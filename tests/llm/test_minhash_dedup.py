@@ -84,5 +84,34 @@ def test_short_texts_with_a_word_more(spark):
     assert got == {i: i - (i % 3 == 1) for i in range(len(rows))}
 
 
+def test_words_under_common_shingles_equal_a_plain_count():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        a = rng.permutation(80)
+        b = np.where(rng.random(80) < rng.choice([0, 0.05, 0.2]), -1 - np.arange(80), a)[:int(rng.integers(70, 81))]
+        common = {i + k for i, x in enumerate(a) if i < len(b) and b[i] == x for k in range(5)}
+        full = len(common) / (len(a) + len(b) + 8 - len(common))
+        got = aligned_similarity(a, b, 0.8, by_words=True)
+        assert got == full if full >= 0.8 else got < 0.8
+        assert got >= 0.8 or aligned_similarity(a, b, 0.8) < 0.8
+
+
+def test_copies_with_scattered_changes(spark):
+    # Made-up texts of 200 words: originals, and a copy of each with 3 or 5 in 100 words replaced.
+    rng = np.random.default_rng(9)
+    rows = []
+    for g in range(160):
+        words = [f"w{i}" for i in rng.integers(0, 10**6, 200)]
+        copy = list(words)
+        for at in rng.choice(200, 6 if g % 2 else 10, replace=False):
+            copy[at] = f"new{rng.integers(0, 10**6)}"
+        rows += [words, copy]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark, docs, by_words=True).collect()}
+    assert all(got[i] in (i, i - i % 2) for i in got)
+    found = [got[2 * g + 1] == 2 * g for g in range(160)]
+    assert np.mean(found[1::2]) >= 0.97 and np.mean(found[::2]) >= 0.85
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0

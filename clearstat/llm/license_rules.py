@@ -87,6 +87,36 @@ for _kind, _name in CREATIVE_COMMONS.items():
             f"Creative Commons {_name} {_version} {_area} Public License": _id,
         }
 
+# Names by which short notices and SPDX tags call a licence, for each identifier.
+CITED = {
+    "mit-notice": ["MIT", "MIT License"],
+    "apache-2-notice": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0"],
+    "apache-2-or-mit-notice": ["Apache License, Version 2.0 or MIT License", "Apache License, Version 2.0 or the MIT License", "Apache 2.0 or MIT",
+                               "MIT or Apache 2.0", "MIT License or the Apache License, Version 2.0", "MIT License or Apache License, Version 2.0"],
+    "bsd-2-notice": ["BSD 2-Clause", "BSD 2-Clause License", "2-Clause BSD License"],
+    "bsd-3-notice": ["BSD 3-Clause", "BSD 3-Clause License", "3-Clause BSD License"],
+    "isc-grant": ["ISC", "ISC License"],
+    "mpl-2-notice": ["MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"],
+    "unlicense-grant": ["Unlicense"],
+    "cc0-notice": ["CC0 1.0"],
+}
+for _id, (_name, _version, _) in GNU.items():
+    _short = f"{_id.split('-')[0].upper()} {_version if '.' in _version else _version + '.0'}"
+    CITED[f"{_id}-notice"] = [_short, f"{_short} only", f"GNU {_name} v{_version}", f"GNU {_name} v{_version}.0", f"GNU {_name} version {_version}"]
+    CITED[f"{_id}-or-later"] = [f"{_short} or later"]
+for _kind in CREATIVE_COMMONS:
+    for _version in "43":
+        CITED[f"cc-{_kind.lower()}-{_version}-notice"] = [f"CC {_kind} {_version}.0"]
+OPENINGS = ["Licensed under", "Released under", "Distributed under", "Available under", *(
+    f"{verb} {done} under" for verb in ("This project is", "This software is", "This library is", "This code is") for done in ("licensed", "released", "distributed"))]
+for _id, _names in CITED.items():
+    for _name in _names:
+        SENTENCES.setdefault(f"SPDX-License-Identifier: {_name}", _id)
+        for _opening in OPENINGS:
+            for _sentence in f"{_opening} {_name}", f"{_opening} the {_name}", f"{_opening} the terms of the {_name}":
+                SENTENCES.setdefault(_sentence, _id)
+                SENTENCES.setdefault(f"{_sentence} - see ...", _id)
+
 # Licences and the sentences that stand for them, in order. A rule is tried before those below it.
 RULES = [
     # The reservation is part of the usual copyright lines of these two.
@@ -96,6 +126,9 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice-kept"]),
     ("MIT", ["mit-notice"]),
+    ("Apache-2.0 OR MIT", ["apache-2-or-mit-notice"]),
+    ("BSD-2-Clause", ["bsd-2-notice"]),
+    ("BSD-3-Clause", ["bsd-3-notice"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-2-header", "apache-compliance"]),
     ("Apache-2.0", ["apache-2-title"]),

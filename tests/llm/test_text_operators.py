@@ -194,3 +194,18 @@ def test_token_lengths_are_forgotten():
     count = token_counts.PieceLengths(tokenizer, limit=300)
     for texts in [["a", "bcd"], ["x" * 900, "a"]], [["a", "new"]]:
         assert count(texts) == [sum(len(tokenizer.encode(p, add_special_tokens=False).ids) for p in text) for text in texts]
+
+
+def test_short_licence_notices_and_tags(spark):
+    # Made-up files that only cite their licence.
+    cases = [("MIT", "// SPDX-License-Identifier: MIT\nint main;"), ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0"),
+             ("GPL-3.0-or-later", "/* SPDX-License-Identifier: GPL-3.0-or-later */"), ("GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-only"),
+             ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"), ("Apache-2.0 OR MIT", "SPDX-License-Identifier: MIT OR Apache-2.0"),
+             ("MIT", "## License\nThis project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details."),
+             ("Apache-2.0", "Text. Distributed under the Apache License 2.0. More."), ("CC-BY-4.0", "SPDX-License-Identifier: CC-BY-4.0"),
+             ("Apache-2.0 OR MIT", "Licensed under the Apache License, Version 2.0 or MIT license."),
+             ("GPL-3.0-only", "This software is released under the GNU General Public License v3.0, see COPYING"),
+             (None, "MIT"), (None, "The plant was licensed under the MIT programme of 1990."), (None, "SPDX-License-Identifier: Unheard-Of")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in license_rules.scan_licenses(docs).collect()}
+    assert got == {i: [name] if name else [] for i, (name, _) in enumerate(cases)}

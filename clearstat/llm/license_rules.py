@@ -106,16 +106,13 @@ for _id, (_name, _version, _) in GNU.items():
     CITED[f"{_id}-or-later"] = [f"{_short} or later"]
 for _kind in CREATIVE_COMMONS:
     for _version in "43":
-        CITED[f"cc-{_kind.lower()}-{_version}-notice"] = [f"CC {_kind} {_version}.0"]
-OPENINGS = ["Licensed under", "Released under", "Distributed under", "Available under", *(
-    f"{verb} {done} under" for verb in ("This project is", "This software is", "This library is", "This code is") for done in ("licensed", "released", "distributed"))]
+        SENTENCES[f"SPDX-License-Identifier: CC {_kind} {_version}.0"] = f"cc-{_kind.lower()}-{_version}-notice"
 for _id, _names in CITED.items():
     for _name in _names:
-        SENTENCES.setdefault(f"SPDX-License-Identifier: {_name}", _id)
-        for _opening in OPENINGS:
-            for _sentence in f"{_opening} {_name}", f"{_opening} the {_name}", f"{_opening} the terms of the {_name}":
-                SENTENCES.setdefault(_sentence, _id)
-                SENTENCES.setdefault(f"{_sentence} - see ...", _id)
+        for _sentence in (f"SPDX-License-Identifier: {_name}", f"Licensed under {_name}", f"Licensed under the {_name}", f"Released under the {_name}",
+                          f"Distributed under the {_name}", f"This project is licensed under the {_name}", f"This project is licensed under the {_name} - see ...",
+                          f"This software is released under the {_name}", f"This software is released under the {_name}, see ..."):
+            SENTENCES.setdefault(_sentence, _id)
 
 # Licences and the sentences that stand for them, in order. A rule is tried before those below it.
 RULES = [

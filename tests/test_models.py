@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from clearstat.models import calibrated, explain, search
+from clearstat.models.forced_scores import ForcedScores
 from clearstat.operators import calibration, metrics
 from clearstat.plans import modeling
 
@@ -118,3 +119,25 @@ def test_dependence_follows_planted_signal(spark):
     assert found["letter", "b"].mean_prediction == pytest.approx(plain)
     best = {r.feature: r for r in modeling.extremes(curves).collect()}
     assert (best["firearms"].highest_value, best["firearms"].lowest_value) == ("1.0", "0.0")
+
+
+@pytest.mark.parametrize("method, depth", [("isotonic", 4), ("sigmoid", 9)])
+def test_replaced_features_score_like_rows_that_hold_them(spark, method, depth):
+    data = planted(spark, 300)
+    model = calibrated.fit_calibrated(search.group_folds(data, 2), FEATURES, "fold", method=method, numTrees=3, maxDepth=depth)
+    scores = ForcedScores(spark, model)
+    prep = explain.preprocessing_stages(model)
+    rows = np.array([r.features.toArray() for r in prep.transform(data).select("features").collect()])
+    hour = explain.feature_names(prep).index("incident_hour")
+    forced = int(scores.ranges(np.full((1, rows.shape[1]), 22.0))[0, hour])
+    found = {f: p for f, _, p in scores.replaced(scores.ranges(rows), lambda f: [forced] if f == hour else [])}
+    for feature, frame in ((None, data), (hour, data.withColumn("incident_hour", F.lit(22)))):
+        assert found[feature] == pytest.approx([r[0] for r in calibrated.predict(model, frame).select("p_unresolved").collect()])
+
+
+def test_feature_without_splits_has_no_importance(spark):
+    data = planted(spark, 200).withColumn("unused", F.lit(1)).cache()
+    model = calibrated.fit_calibrated(search.group_folds(data, 2), FEATURES + ["unused"], "fold", numTrees=3, maxDepth=3)
+    drops = explain.permutation_importance(model, data, FEATURES + ["unused"], repeats=3)
+    found = drops.toPandas()
+    assert len(found) == 15 and (found[found.feature == "unused"].importance == 0).all()

@@ -63,3 +63,11 @@ def test_registered_splits_obey_their_laws(spark, small_dir):
     counts = s.groupby(["unresolved", "fold"]).size().unstack()
     assert (counts.max(axis=1) - counts.min(axis=1)).max() <= 1
     assert isinstance(counts, pd.DataFrame)
+
+
+def test_conservation_counts_lost_added_and_shared_rows(spark):
+    labelled = spark.createDataFrame([(1, 0), (1, 0), (2, 1), (3, 1), (None, 0)], "incident_id long, unresolved int")
+    split = spark.createDataFrame([(1, 0, "train"), (1, 0, "holdout"), (2, 1, "train"), (2, 1, "train"), (None, 0, "train")],
+                                  "incident_id long, unresolved int, split string")
+    found = split_plans.conservation(labelled, split).first().asDict()
+    assert found == {"input_rows": 5, "train_rows": 4, "holdout_rows": 1, "missing_rows": 1, "extra_rows": 1, "shared_incidents": 1}

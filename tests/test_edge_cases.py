@@ -151,3 +151,16 @@ def test_ordinal_codes_sorted_with_unseen_minus_one(spark):
     scored = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z"), (4, None)], "id int, c string")
     out = {r.id: r.c for r in preprocess.apply_ordinal_codes(scored, codes, ["c"]).collect()}
     assert out == {1: 0, 2: 1, 3: -1, 4: 2}
+
+
+def test_agency_options_name_each_agency_once_per_request(spark):
+    from clearstat.operators.scenarios import agency_options
+    names = ["ucr_agency_name", "ncic_agency_name", "pub_agency_name", "pub_agency_unit", "agency_type_name"]
+    rows = [(2023, "NH", "Dover"), (2023, "NH", "Dover"), (2023, "NH", "Keene"), (2023, "ME", "Dover"), (2024, "ME", "Bath")]
+    agencies = spark.createDataFrame([(y, s, n, None, None, None, "City") for y, s, n in rows], "data_year int, state_abbr string, " + ", ".join(f"{c} string" for c in names))
+    requests = spark.createDataFrame([(1, "2023-05-01", "NH"), (1, "2023-05-01", "NH"), (2, "2023-01-01", "NH"), (2, "2023-02-01", "ME"), (3, "2030-01-01", "ME"), (4, "2023-01-01", None)],
+                                     "request_id long, date_text string, state string")
+    options = agency_options(requests, agencies)
+    assert options.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism  # few requests can give very many rows
+    assert sorted(map(tuple, options.collect())) == [(1, 2023, "Dover | City"), (1, 2023, "Keene | City"), (2, 2023, "Dover | City"),
+                                                     (2, 2023, "Keene | City"), (3, 2024, "Bath | City")]

@@ -141,3 +141,12 @@ def test_feature_without_splits_has_no_importance(spark):
     drops = explain.permutation_importance(model, data, FEATURES + ["unused"], repeats=3)
     found = drops.toPandas()
     assert len(found) == 15 and (found[found.feature == "unused"].importance == 0).all()
+
+
+def test_dependence_on_a_missing_category(spark):
+    data = planted(spark, 200)
+    model = calibrated.fit_calibrated(search.group_folds(data, 2), FEATURES, "fold", numTrees=3, maxDepth=4)
+    found = explain.partial_dependence(model, data, {"letter": [None, "a"]}).orderBy("grid_index").collect()
+    assert [(r.value, r.rows) for r in found] == [(None, data.count()), ("a", data.count())]
+    plain = calibrated.predict(model, data.withColumn("letter", F.lit(None).cast("string"))).agg(F.avg("p_unresolved")).first()[0]
+    assert found[0].mean_prediction == pytest.approx(plain)

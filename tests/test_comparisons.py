@@ -2,6 +2,7 @@
 
 import random
 
+from clearstat.operators import precedents
 from clearstat.operators.precedents import similar_cases
 from clearstat.operators.quarantine import judged_rows
 from clearstat.plans import comparisons, modeling
@@ -25,6 +26,15 @@ def test_precedents_equal_a_ranking_of_all_pairs(spark):
     assert set(map(tuple, got.collect())) == expected
 
 
+def test_profiles_with_precedents_of_their_own_are_not_compared_with_others(spark):
+    schema = "profile long, traits array<string>, n long"
+    closed = [(1, ["a", "b", "c"], 5), (2, ["a", "b"], 3), (3, ["c"], 4), (4, ["a", "b", "c", "d"], 1), (5, [], 9)]
+    wanted = spark.createDataFrame([*closed, (6, ["e"], 0)], schema)
+    found = precedents._profile_pairs(wanted, spark.createDataFrame(closed, schema), 5)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, 1, 1.0), (2, 2, 1.0), (2, 1, 2 / 3), (3, 3, 1.0), (3, 1, 1 / 3), (4, 4, 1.0), (4, 1, 0.75), (5, None, 0.0), (6, None, 0.0)], key=str)
+
+
 def test_quarantine_gives_the_first_reason_and_counts_copies(spark):
     rows = [(1, 9, 2020, "a"), (1, 9, 2021, "a"), (2, 9, 2021, "a"), (2, 9, 2021, "b"), (3, 8, 2021, "a"), (4, 9, 2021, "a"), (4, 9, 2021, "a"),
             (4, 9, 2021, "a"), (None, 9, 2021, "a"), (5, None, 2021, "a")]

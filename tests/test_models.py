@@ -150,3 +150,10 @@ def test_dependence_on_a_missing_category(spark):
     assert [(r.value, r.rows) for r in found] == [(None, data.count()), ("a", data.count())]
     plain = calibrated.predict(model, data.withColumn("letter", F.lit(None).cast("string"))).agg(F.avg("p_unresolved")).first()[0]
     assert found[0].mean_prediction == pytest.approx(plain)
+
+
+def test_importance_scores_the_rows_once(spark):
+    data = planted(spark, 60)
+    model = calibrated.fit_calibrated(search.group_folds(data, 2), FEATURES, "fold", numTrees=2, maxDepth=2)
+    drops = explain.permutation_importance(model, data, FEATURES, repeats=2)
+    assert drops._jdf.queryExecution().optimizedPlan().toString().count("add_up(") == 1

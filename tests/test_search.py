@@ -4,9 +4,13 @@ from inspect import signature
 
 import pytest
 
-from clearstat.models import search
+from clearstat.models import calibrated, search
+from clearstat.models.feature_sets import LABEL
+from clearstat.models.pipeline import feature_names, fit_vectors
+from clearstat.operators import metrics
 from clearstat.plans import modeling
 from clearstat.plans.modeling import rank_importances
+from clearstat.session import cut_lineage
 from test_models import FEATURES, planted
 
 
@@ -54,3 +58,14 @@ def test_importances_rank_worst_first(spark):
 def test_pruning_ranks_features_on_as_many_repeats_as_their_importance():
     repeats = [signature(f).parameters["repeats"].default for f in (modeling.feature_pruning_search, modeling.permutation_importance)]
     assert repeats == [50, 50]
+
+
+def test_forests_without_features_equal_those_that_never_had_them(spark, pairs):
+    folded = cut_lineage(spark, search.group_folds(pairs, 2))
+    prep, vectors = fit_vectors(folded, FEATURES, (LABEL, "fold"))
+    order = ["firearms", "letter"]
+    found = list(search.skills_without(vectors, prep.transform(folded), feature_names(prep), order, "fold", numTrees=3, maxDepth=3))
+    for dropped, skill in enumerate(found, start=1):
+        model = calibrated.fit_calibrated(folded, [f for f in FEATURES if f not in order[:dropped]], "fold", numTrees=3, maxDepth=3)
+        assert skill == pytest.approx(metrics.score_table(calibrated.predict(model, folded), "p_unresolved", LABEL).first()["skill"])
+    assert len(found) == 2

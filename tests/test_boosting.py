@@ -96,3 +96,19 @@ def test_missing_stays_apart_and_unseen_categories_count_as_missing(spark):
     assert got == {1: (1, 2), 2: (0, None), 3: (None, None), 4: (None, 5), 5: (1, None)}
     filled = preprocessing(train, ["letter"]).fit(train).transform(more).select("letter__ord").collect()
     assert [r[0] for r in filled] == [-1, 1]
+
+
+def test_rows_reach_the_nodes_that_single_steps_lead_to():
+    rng = np.random.default_rng(8)
+    bins = rng.integers(0, boosting.RANGES + 1, (200, 5)).astype(np.uint8)
+    trees = boosting.Trees(rng.integers(-1, 5, (3, 7)), rng.integers(1, boosting.RANGES, (3, 7)), rng.random((3, 7)) < 0.5, rng.random((3, 8)))
+    for levels in range(4):
+        reached = trees.nodes(bins, levels)
+        for row, nodes in zip(bins, reached):
+            for s, found in enumerate(nodes):
+                node = 0
+                for _ in range(levels):
+                    feature = trees.feature[s, node]
+                    right = feature >= 0 and (trees.missing_right[s, node] if row[feature] == 0 else row[feature] > trees.cut[s, node])
+                    node = 2 * node + 1 + int(right)
+                assert node == found

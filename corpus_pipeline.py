@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from clearstat.llm import chunk_bpe, decontamination, minhash_dedup, suffix_dedup, toxicity
 from clearstat.llm.blocks import materialize, read_table
 
+PASSAGE = 256  # bytes; fifty words of running text rarely take fewer
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
@@ -29,11 +31,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes that still repeat; documents of which nothing is left go.
+    """Cut passages of ``PASSAGE`` bytes or more that still repeat; documents of which nothing is left go.
 
     A cut may divide a character; its remaining bytes go too. ``n_chars`` follows the text.
     """
-    cut = suffix_dedup.remove_repeated_passages(spark, docs).filter("n_removed > 0")
+    cut = suffix_dedup.remove_repeated_passages(spark, docs, PASSAGE).filter("n_removed > 0")
 
     @F.udf("string", useArrow=True)
     def text_of(kept: bytes) -> str:

@@ -33,6 +33,19 @@ def test_filtering_stages_remove_what_they_are_for(spark, tmp_path):
     assert all(found[i] == texts[i] for i in range(10)) and passage not in found[12] + found[13]
 
 
+def test_repeated_passage_of_fifty_words_goes(spark):
+    """Made-up documents: two share 51 words that take fewer than 400 bytes, two share only 20 words."""
+    rng = np.random.default_rng(11)
+    words = ["".join(rng.choice(list("aeioulnrstkm"), 5)) for _ in range(3000)]
+    made = lambda size: " ".join(rng.choice(words, size))
+    long, short = made(51), made(20)
+    texts = [f"{made(60)} {shared} {made(60)}" for shared in (long, long, short, short)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert all(long not in found[i].text and len(found[i].text) == found[i].n_chars == len(texts[i]) - len(long) - 2 for i in (0, 1))
+    assert [found[2].text, found[3].text] == texts[2:]
+
+
 def test_toxic_documents_go(spark, tmp_path):
     # "blockhead" stands for an insult in these made-up texts.
     rng = np.random.default_rng(3)

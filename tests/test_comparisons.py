@@ -46,6 +46,14 @@ def test_quarantine_gives_the_first_reason_and_counts_copies(spark):
                      (5, 2021, "a", "clean"): 1}
 
 
+def test_rows_that_no_exception_touches_are_judged_where_they_are(spark):
+    rows = spark.range(100).selectExpr("id", "id % 9 as parent", "2021 as data_year", "'a' as note")
+    judged = judged_rows(rows, ("id",), {"parent": spark.range(8).selectExpr("id as parent")})
+    assert sum(r.outcome == "orphan" for r in judged.collect()) == 11
+    final_plan = judged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final_plan and "hashpartitioning" not in final_plan
+
+
 def test_group_rates_count_each_victim_once(spark):
     victims = spark.createDataFrame([(1, 10, "F"), (1, 10, "F"), (1, 11, None), (2, 12, "F"), (3, 13, "M")], "incident_id int, victim_id int, sex_code string")
     scored = spark.createDataFrame([(1, 1, 0.5), (2, 0, 0.25)], "incident_id int, unresolved int, p_unresolved double")

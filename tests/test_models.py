@@ -157,3 +157,13 @@ def test_importance_scores_the_rows_once(spark):
     model = calibrated.fit_calibrated(search.group_folds(data, 2), FEATURES, "fold", numTrees=2, maxDepth=2)
     drops = explain.permutation_importance(model, data, FEATURES, repeats=2)
     assert drops._jdf.queryExecution().optimizedPlan().toString().count("add_up(") == 1
+
+
+def test_pairs_are_split_by_incident_without_moving_them(spark):
+    rows = spark.range(300).selectExpr("id % 60 as incident_id", "id")
+    parts = modeling.train_holdout(rows)
+    incidents = modeling.holdout_split(rows.select("incident_id").distinct())
+    for part, name in zip(parts, ("train", "holdout")):
+        wanted = {r.incident_id for r in incidents.filter(F.col("split") == name).collect()}
+        assert wanted and sorted(r.id for r in part.collect()) == [i for i in range(300) if i % 60 in wanted]
+        assert "Join" not in part._jdf.queryExecution().executedPlan().toString()
